@@ -432,3 +432,11 @@ def run_payment_type_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_category_options(spark: SparkSession, data_dir: str) -> DataFrame:
     return category_options(_t(spark, data_dir, "products"), _t(spark, data_dir, "category_translation"))
+
+
+def run_cohort_retention_report(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Cohort retention from the persisted warehouse; fails clearly if it was never loaded."""
+    from insight_engine.sources.ingest import open_warehouse
+
+    tables = open_warehouse(spark, warehouse_dir)
+    return cohort_retention_report(tables["shop_orders"], tables["shop_customers"])
