@@ -181,13 +181,14 @@ def top_categories(items: DataFrame, products: DataFrame, translation: DataFrame
     Items count once per review row of their order, as a join to raw reviews
     would give; ``top_categories_dedup_reviews`` counts each item once.
     """
-    measured = category_revenue(items, products, translation, reviews)
-    ranked = top_n(measured, [F.col("_revenue").desc(), F.col("category").asc_nulls_last()], n)
+    measured = category_revenue(items, products, translation, reviews) \
+        .withColumn("revenue", round_half_away("_revenue", 2))
+    ranked = top_n(measured, [F.col("revenue").desc(), F.col("category").asc_nulls_last()], n)
     return ranked.select(
         "category",
         F.col("orders").cast("bigint"),
         "items_sold",
-        round_half_away("_revenue", 2).alias("revenue"),
+        "revenue",
         round_half_away("_avg_price", 2).alias("avg_item_price"),
         round_half_away("_avg_rating", 2).alias("avg_rating"),
     )
@@ -208,12 +209,13 @@ def top_categories_dedup_reviews(items: DataFrame, products: DataFrame, translat
         F.avg("price").alias("_avg_price"),
         F.avg("order_score").alias("_avg_rating"),
     )
-    ranked = top_n(measured, [F.col("_revenue").desc(), F.col("category").asc_nulls_last()], n)
+    measured = measured.withColumn("revenue", round_half_away("_revenue", 2))
+    ranked = top_n(measured, [F.col("revenue").desc(), F.col("category").asc_nulls_last()], n)
     return ranked.select(
         "category",
         F.col("orders").cast("bigint"),
         F.col("items_sold").cast("bigint"),
-        round_half_away("_revenue", 2).alias("revenue"),
+        "revenue",
         round_half_away("_avg_price", 2).alias("avg_item_price"),
         round_half_away("_avg_rating", 2).alias("avg_rating"),
     )
@@ -222,13 +224,14 @@ def top_categories_dedup_reviews(items: DataFrame, products: DataFrame, translat
 def category_revenue_share(items: DataFrame, products: DataFrame, translation: DataFrame,
                            reviews: DataFrame, n: int = 20) -> DataFrame:
     """Revenue of the n largest categories and their share of revenue over all categories."""
-    measured = category_revenue(items, products, translation, reviews).select("category", "_revenue")
+    measured = category_revenue(items, products, translation, reviews).select("category", "_revenue") \
+        .withColumn("revenue", round_half_away("_revenue", 2))
     # One row: the grand total, broadcast to every category row.
     total = measured.agg(F.sum("_revenue").alias("_total"))
-    ranked = top_n(measured, [F.col("_revenue").desc(), F.col("category").asc_nulls_last()], n)
+    ranked = top_n(measured, [F.col("revenue").desc(), F.col("category").asc_nulls_last()], n)
     return ranked.crossJoin(F.broadcast(total)).select(
         "category",
-        round_half_away("_revenue", 2).alias("revenue"),
+        "revenue",
         round_half_away(percent("_revenue", "_total"), 2).alias("share_pct"),
     )
 
@@ -301,10 +304,11 @@ def top_customers_by_ltv(orders: DataFrame, customers: DataFrame, payments: Data
         F.count(F.lit(1)).alias("order_count"),
         F.sum("paid").cast("double").alias("_ltv"),
     )
-    ranked = top_n(per_person, [F.col("_ltv").desc(), F.col("customer_unique_id").asc_nulls_last(),
+    per_person = per_person.withColumn("lifetime_value", round_half_away("_ltv", 2))
+    ranked = top_n(per_person, [F.col("lifetime_value").desc(), F.col("customer_unique_id").asc_nulls_last(),
                                 F.col("customer_state").asc_nulls_last()], n)
     return ranked.select("customer_unique_id", "customer_state", F.col("order_count").cast("bigint"),
-                         round_half_away("_ltv", 2).alias("lifetime_value"))
+                         "lifetime_value")
 
 
 def payment_type_breakdown(payments: DataFrame) -> DataFrame:
@@ -348,11 +352,11 @@ def filtered_products(items: DataFrame, products: DataFrame, translation: DataFr
     """Per product: items sold, revenue and review score, optionally for one category; top n by revenue."""
     weighted = items_with_review_weight(items, products, translation, reviews)
     weighted = where_if(weighted, category, F.col("category") == F.lit(category))
-    measured = _category_measures(weighted, ["product_id", "category"])
-    ranked = top_n(measured, [F.col("_revenue").desc(), F.col("product_id").asc_nulls_last()], n)
+    measured = _category_measures(weighted, ["product_id", "category"]) \
+        .withColumn("revenue", round_half_away("_revenue", 2))
+    ranked = top_n(measured, [F.col("revenue").desc(), F.col("product_id").asc_nulls_last()], n)
     return ranked.select(
-        "product_id", "category", "items_sold",
-        round_half_away("_revenue", 2).alias("revenue"),
+        "product_id", "category", "items_sold", "revenue",
         round_half_away("_avg_rating", 2).alias("avg_rating"),
     )
 
