@@ -133,10 +133,10 @@ def number_clusters_by(df: DataFrame, cluster_col: str, key_col: str) -> DataFra
     return df.withColumn(cluster_col, mapping[F.col(cluster_col)].cast("bigint"))
 
 
-def elbow(df: DataFrame, cols: Sequence[str], ks: Sequence[int] = range(2, 9), seed: int = 42,
-          n_init: int = 10) -> list[tuple[int, float]]:
-    """Within-cluster sum of squares at each k, each the best of ``n_init`` starts."""
-    return [(k, kmeans_fixed_point(df, cols, k, seed, n_init)[1]) for k in ks]
+def kmeans_for_each_k(df: DataFrame, cols: Sequence[str], ks: Sequence[int] = range(2, 9), seed: int = 42,
+                      n_init: int = 10) -> dict[int, tuple[DataFrame, float]]:
+    """``kmeans_fixed_point`` at each k: k → (rows with ``cluster``, within-cluster sum of squares)."""
+    return {int(k): kmeans_fixed_point(df, cols, int(k), seed, n_init) for k in ks}
 
 
 def cluster_profile(clustered: DataFrame, cluster_col: str, columns: Sequence[str], digits: int = 1) -> DataFrame:

@@ -32,16 +32,27 @@ def standardized_attributes(players: DataFrame) -> DataFrame:
     return z.select("player_id", *Z_FEATURES)
 
 
+def style_features(players: DataFrame) -> DataFrame:
+    """Outfield players with their z-scored attributes; a missing attribute is taken at the mean (z = 0)."""
+    z = ml.standardize(outfield(players), STYLE_FEATURES)
+    return z.withColumns({c: F.coalesce(F.col(c), F.lit(0.0)) for c in Z_FEATURES})
+
+
+def archetype_runs(players: DataFrame, ks=range(2, 9), seed: int = 42,
+                   n_init: int = 10) -> dict[int, tuple[DataFrame, float]]:
+    """For each k: (outfield players with ``cluster`` numbered by ascending mean pace_z, cost)."""
+    runs = ml.kmeans_for_each_k(style_features(players), Z_FEATURES, ks, seed, n_init)
+    return {k: (ml.number_clusters_by(c, "cluster", "pace_z"), cost) for k, (c, cost) in runs.items()}
+
+
 def archetypes(players: DataFrame, k: int = 4, seed: int = 42, n_init: int = 10) -> tuple[DataFrame, float]:
-    """(outfield players with ``cluster`` 0..k−1, within-cluster sum of squares).
+    """(outfield players with ``cluster`` 0..k−1, within-cluster sum of squares)."""
+    return archetype_runs(players, [k], seed, n_init)[k]
 
-    A missing attribute of an outfield player is taken at the mean (z = 0).
-    Clusters are numbered by ascending mean standardised pace.
-    """
-    z = ml.standardize(outfield(players), STYLE_FEATURES)
-    features = z.withColumns({c: F.coalesce(F.col(c), F.lit(0.0)) for c in Z_FEATURES})
-    clustered, cost = ml.kmeans_fixed_point(features, Z_FEATURES, k, seed, n_init)
-    return ml.number_clusters_by(clustered, "cluster", "pace_z"), cost
+
+def elbow_table(spark: SparkSession, runs: dict[int, tuple[DataFrame, float]]) -> DataFrame:
+    return spark.createDataFrame([(int(k), float(cost)) for k, (_, cost) in sorted(runs.items())],
+                                 "k bigint, inertia double")
 
 
 def kmeans_assign(players: DataFrame, k: int = 4, seed: int = 42, n_init: int = 10) -> DataFrame:
@@ -51,9 +62,7 @@ def kmeans_assign(players: DataFrame, k: int = 4, seed: int = 42, n_init: int =
 
 def kmeans_elbow(players: DataFrame, ks=range(2, 9), seed: int = 42, n_init: int = 10) -> DataFrame:
     """Within-cluster sum of squares for each k, to choose the number of archetypes."""
-    spark = players.sparkSession
-    rows = [(int(k), float(archetypes(players, k, seed, n_init)[1])) for k in ks]
-    return spark.createDataFrame(rows, "k bigint, inertia double")
+    return elbow_table(players.sparkSession, archetype_runs(players, ks, seed, n_init))
 
 
 def cluster_profile(players: DataFrame, k: int = 4, seed: int = 42, n_init: int = 10) -> DataFrame:
@@ -162,13 +171,15 @@ def archetype_clustering(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     out = out_dir or fresh_dir(spark, "archetypes")
     players = _p(spark, data_dir)
-    clustered, _ = archetypes(players, k, n_init=n_init)
+    runs = archetype_runs(players, sorted(set(range(2, 9)) | {k}), n_init=n_init)
+    clustered, _ = runs[k]
     clustered.select("player_id", "cluster").write.mode("overwrite").parquet(f"{out}/assignments")
     assigned = spark.read.parquet(f"{out}/assignments")
     profile = ml.cluster_profile(
         assigned.join(outfield(players), "player_id"), "cluster", PROFILE_COLUMNS, 1)
     profile.write.mode("overwrite").parquet(f"{out}/profile")
-    kmeans_elbow(players, n_init=n_init).write.mode("overwrite").parquet(f"{out}/elbow")
+    elbow_table(spark, {kk: v for kk, v in runs.items() if 2 <= kk <= 8}) \
+        .write.mode("overwrite").parquet(f"{out}/elbow")
     return assigned
 
 
