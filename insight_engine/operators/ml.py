@@ -24,19 +24,24 @@ from insight_engine.functions.expressions import round_half_even
 def standardize(df: DataFrame, features: Sequence[str], suffix: str = "_z") -> DataFrame:
     """Add ``<feature>_z`` = (x − mean) / population standard deviation for each feature.
 
-    Means and deviations come from one aggregation pass (NULLs skipped); the
-    one-row result is broadcast to every row.  A constant feature gives 0, a
-    NULL value stays NULL.
+    Means and deviations come from one aggregation pass (NULLs skipped) and
+    reach the driver as 2 × len(features) numbers; the scaling itself is a
+    projection with those numbers as constants, so it stays a narrow,
+    code-generated stage.  A constant feature gives 0, a NULL value stays NULL,
+    and a feature with no values at all gives NULL throughout.
     """
-    stats = df.agg(*[F.avg(f).alias(f"_mean_{f}") for f in features],
-                   *[F.stddev_pop(f).alias(f"_sd_{f}") for f in features])
-    joined = df.crossJoin(F.broadcast(stats))
+    stats = df.agg(*[F.avg(f).alias(f"m{i}") for i, f in enumerate(features)],
+                   *[F.stddev_pop(f).alias(f"s{i}") for i, f in enumerate(features)]).first()
     z = {}
-    for f in features:
-        x, mean, sd = F.col(f).cast("double"), F.col(f"_mean_{f}"), F.col(f"_sd_{f}")
-        z[f"{f}{suffix}"] = F.when(x.isNull(), F.lit(None).cast("double")) \
-            .when(sd == 0, F.lit(0.0)).otherwise((x - mean) / sd)
-    return joined.withColumns(z).drop(*[f"_mean_{f}" for f in features], *[f"_sd_{f}" for f in features])
+    for i, f in enumerate(features):
+        x, mean, sd = F.col(f).cast("double"), stats[f"m{i}"], stats[f"s{i}"]
+        if mean is None or sd is None:
+            z[f"{f}{suffix}"] = F.lit(None).cast("double")
+        elif sd == 0:
+            z[f"{f}{suffix}"] = F.when(x.isNull(), F.lit(None).cast("double")).otherwise(F.lit(0.0))
+        else:
+            z[f"{f}{suffix}"] = (x - F.lit(float(mean))) / F.lit(float(sd))
+    return df.withColumns(z)
 
 
 def _squared_distance(cols: Sequence[str], centre: Sequence[float]) -> Column:

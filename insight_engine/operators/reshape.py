@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from insight_engine.functions.expressions import percent, round_half_away
@@ -28,12 +28,20 @@ def spread(df: DataFrame, row_key: str, column_key: str, value_col: str,
     return pivoted.agg(F.first(value_col))
 
 
-def share_of_total(df: DataFrame, key: str, measure: str, digits: int = 2) -> DataFrame:
-    """Each group's ``measure`` summed and its share of the grand total, in %.
+def whole_table(df: DataFrame, aggregate: Column) -> Column:
+    """``aggregate`` over all rows of ``df``, usable as a value in another query's rows.
 
-    The grand total is a one-row aggregate, broadcast to every group.
+    It plans as a scalar subquery: Spark computes the one value once (partial
+    aggregates per partition, then a single merge) and substitutes it into the
+    consuming expression, so no join and no per-row exchange is needed.  An
+    exchange shared with the outer query is reused.  Several values can be
+    carried at once in a ``F.struct``.
     """
+    return df.agg(aggregate).scalar()
+
+
+def share_of_total(df: DataFrame, key: str, measure: str, digits: int = 2) -> DataFrame:
+    """Each group's ``measure`` summed and its share of the grand total, in %."""
     per_key = df.groupBy(key).agg(F.sum(measure).alias(measure))
-    total = per_key.agg(F.sum(measure).alias("_total"))
-    return per_key.crossJoin(F.broadcast(total)).select(
-        key, measure, round_half_away(percent(measure, "_total"), digits).alias("share_pct"))
+    total = whole_table(per_key, F.sum(measure))
+    return per_key.select(key, measure, round_half_away(percent(measure, total), digits).alias("share_pct"))

@@ -15,7 +15,7 @@ from insight_engine.functions.expressions import (
     discount_pct, finite_number, pearson, percent, price_tier, round_half_away, top_level_category,
 )
 from insight_engine.operators.ranking import rank_at_most, top_n, where_if
-from insight_engine.operators.reshape import melt
+from insight_engine.operators.reshape import melt, whole_table
 from insight_engine.sources.tables import read_table
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -109,11 +109,10 @@ def price_tier_binning(listings: DataFrame) -> DataFrame:
 def price_tier_share(listings: DataFrame) -> DataFrame:
     """Each retail price tier's share of priced listings, in %."""
     counted = _binned(listings).groupBy("price_tier").agg(F.count(F.lit(1)).alias("product_count"))
-    # One row: all binned listings, broadcast to the (at most four) tiers.
-    total = counted.agg(F.sum("product_count").alias("_total"))
-    return counted.crossJoin(F.broadcast(total)).select(
+    total = whole_table(counted, F.sum("product_count"))
+    return counted.select(
         "price_tier", F.col("product_count").cast("bigint"),
-        round_half_away(percent("product_count", "_total"), 2).alias("share_pct"),
+        round_half_away(percent("product_count", total), 2).alias("share_pct"),
     ).orderBy("price_tier")
 
 

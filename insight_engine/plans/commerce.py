@@ -25,6 +25,7 @@ from insight_engine.functions.expressions import (
 )
 from insight_engine.operators import customers as cust
 from insight_engine.operators.ranking import top_n, where_if
+from insight_engine.operators.reshape import whole_table
 from insight_engine.sources.tables import read_table
 
 DELIVERED = "delivered"
@@ -226,13 +227,12 @@ def category_revenue_share(items: DataFrame, products: DataFrame, translation: D
     """Revenue of the n largest categories and their share of revenue over all categories."""
     measured = category_revenue(items, products, translation, reviews).select("category", "_revenue") \
         .withColumn("revenue", round_half_away("_revenue", 2))
-    # One row: the grand total, broadcast to every category row.
-    total = measured.agg(F.sum("_revenue").alias("_total"))
+    total = whole_table(measured, F.sum("_revenue"))
     ranked = top_n(measured, [F.col("revenue").desc(), F.col("category").asc_nulls_last()], n)
-    return ranked.crossJoin(F.broadcast(total)).select(
+    return ranked.select(
         "category",
         "revenue",
-        round_half_away(percent("_revenue", "_total"), 2).alias("share_pct"),
+        round_half_away(percent("_revenue", total), 2).alias("share_pct"),
     )
 
 
@@ -330,12 +330,11 @@ def payment_type_share(payments: DataFrame) -> DataFrame:
     """Each payment type's revenue and its share of all payment revenue."""
     per_type = payments.groupBy("payment_type").agg(
         F.sum(F.col("payment_value").cast(MONEY_SUM_TYPE)).alias("_revenue"))
-    # One row: the grand total, broadcast to every payment type.
-    total = per_type.agg(F.sum("_revenue").alias("_total"))
-    return per_type.crossJoin(F.broadcast(total)).select(
+    total = whole_table(per_type, F.sum("_revenue"))
+    return per_type.select(
         "payment_type",
         round_half_away(F.col("_revenue").cast("double"), 2).alias("total_revenue"),
-        round_half_away(percent(F.col("_revenue").cast("double"), F.col("_total").cast("double")), 2)
+        round_half_away(percent(F.col("_revenue").cast("double"), total.cast("double")), 2)
         .alias("share_pct"),
     ).orderBy(F.col("total_revenue").desc(), F.col("payment_type").asc_nulls_last())
 

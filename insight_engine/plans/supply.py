@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from insight_engine.functions.expressions import MONEY_SUM_TYPE, percent, round_half_away
 from insight_engine.operators import customers as cust
 from insight_engine.operators.ranking import bucket_of_position, top_n, where_if
-from insight_engine.operators.reshape import spread
+from insight_engine.operators.reshape import spread, whole_table
 from insight_engine.sources.tables import read_table
 
 # Text layout of the order date, with unpadded month, day and hour.
@@ -84,16 +84,16 @@ def reorder_risk_by_product(shipments: DataFrame, min_count: int = 30, n: int =
         .withColumn("replenishment_burden", round_half_away(F.col("_qty") * F.col("_days"), 2))
     order = [F.col("replenishment_burden").desc(), F.col("product_name").asc_nulls_last(),
              F.col("category_name").asc_nulls_last()]
-    # One row: the number of kept products, broadcast to the n returned rows.
-    total = groups.agg(F.count(F.lit(1)).alias("_total"))
+    # The n kept rows are few, so numbering them needs no partitioned window.
+    total = whole_table(groups, F.count(F.lit(1)))
     top = top_n(groups, order, n)
     numbered = top.withColumn("_position", F.row_number().over(Window.orderBy(*order)))
-    return numbered.crossJoin(F.broadcast(total)).select(
+    return numbered.select(
         "product_name", "category_name", F.col("order_count").cast("bigint"),
         round_half_away("_qty", 2).alias("avg_order_quantity"),
         round_half_away("_days", 2).alias("avg_lead_time_days"),
         "replenishment_burden",
-        bucket_of_position(F.col("_position"), F.col("_total"), 4).alias("risk_quartile"),
+        bucket_of_position(F.col("_position"), total, 4).alias("risk_quartile"),
     ).orderBy(*order)
 
 
@@ -120,12 +120,11 @@ def customer_rfm_inputs(shipments: DataFrame) -> DataFrame:
         F.count_distinct("_date").alias("frequency"),
         F.sum(F.col("order_item_total").cast(MONEY_SUM_TYPE)).cast("double").alias("_spend"),
     )
-    # One row: the latest order date of the whole table, taken from the
-    # per-customer rows and broadcast back to them.
-    latest = per_customer.agg(F.max("_last").alias("_table_last"))
-    return per_customer.crossJoin(F.broadcast(latest)).select(
+    # The latest order date of the whole table, taken from the per-customer rows.
+    latest = whole_table(per_customer, F.max("_last"))
+    return per_customer.select(
         "customer_id",
-        F.datediff("_table_last", "_last").cast("bigint").alias("recency_days"),
+        F.datediff(latest, F.col("_last")).cast("bigint").alias("recency_days"),
         F.col("frequency").cast("bigint"),
         round_half_away("_spend", 2).alias("monetary"),
     )
@@ -158,13 +157,14 @@ def rfm_segment_summary(shipments: DataFrame) -> DataFrame:
 def rfm_segment_share(shipments: DataFrame) -> DataFrame:
     """Each RFM segment's share of customers and of revenue, in %."""
     seg = _segment_totals(shipments)
-    # One row: customers and revenue over all segments, broadcast to each segment.
-    total = seg.agg(F.sum("customer_count").alias("_customers"), F.sum("_revenue").alias("_all_revenue"))
-    return seg.crossJoin(F.broadcast(total)).select(
+    # Customers and revenue over all segments, as one value carrying both.
+    total = whole_table(seg, F.struct(F.sum("customer_count").alias("customers"),
+                                      F.sum("_revenue").alias("revenue")))
+    return seg.select(
         "segment", F.col("customer_count").cast("bigint"),
         round_half_away("_revenue", 2).alias("total_revenue"),
-        round_half_away(percent("customer_count", "_customers"), 2).alias("customer_share_pct"),
-        round_half_away(percent("_revenue", "_all_revenue"), 2).alias("revenue_share_pct"),
+        round_half_away(percent("customer_count", total["customers"]), 2).alias("customer_share_pct"),
+        round_half_away(percent("_revenue", total["revenue"]), 2).alias("revenue_share_pct"),
     ).orderBy(F.col("total_revenue").desc(), F.col("segment").asc_nulls_last())
 
 
