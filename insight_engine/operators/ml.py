@@ -1,17 +1,18 @@
 """Machine-learning operators on Spark: standardisation, k-means with several
 starts, cluster profiles and least-squares regression.
 
-Rows never leave the executors.  Only moments, cluster centres (k × features
-numbers) and model coefficients reach the driver.
+Rows never leave the executors.  Only moments, cluster centres and per-cluster
+sums (starts × k × features numbers), a bounded sample for seeding k-means and
+model coefficients reach the driver.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml.clustering import KMeans
+import numpy as np
+import pandas as pd
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -86,48 +87,156 @@ def _refine(points: DataFrame, cols: Sequence[str], k: int, centres: list[list[f
     return centres
 
 
-def kmeans_fixed_point(df: DataFrame, cols: Sequence[str], k: int, seed: int = 42, n_init: int = 10,
-                       max_iter: int = 20, cluster_col: str = "cluster",
-                       refine_rounds: int = 100) -> tuple[DataFrame, float]:
-    """Cluster rows of ``df`` on ``cols`` into k groups; returns (rows with ``cluster_col``, cost).
-
-    MLlib's ``KMeans`` (k-means|| initialisation) is fitted from ``n_init``
-    seeds (``seed``, ``seed+1``, ...) and the start with the lowest
-    within-cluster sum of squares is kept.
-    Its centres are then refined with exact Lloyd steps written as column
-    expressions until no row changes cluster, so every row is nearest to the
-    mean of its own cluster and no cluster is empty (a start whose refinement
-    empties a cluster is passed over for the next best).  Each step is one
-    aggregation whose result is k centres.  The points are persisted while
-    the fits run and released afterwards.
+# Rows drawn to seed the starts: enough candidates for k-means++ to spread the
+# initial centres, and a fixed bound on what reaches the driver.
+SEED_SAMPLE_ROWS = 10_000
+
+
+def _kmeans_pp(sample: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray | None:
+    """k initial centres chosen from ``sample`` by k-means++ (distance-squared weighting)."""
+    if len(sample) < k:
+        return None
+    centres = [sample[rng.integers(len(sample))]]
+    d2 = ((sample - centres[0]) ** 2).sum(axis=1)
+    for _ in range(1, k):
+        total = d2.sum()
+        if total <= 0:
+            return None
+        pick = sample[rng.choice(len(sample), p=d2 / total)]
+        centres.append(pick)
+        d2 = np.minimum(d2, ((sample - pick) ** 2).sum(axis=1))
+    return np.array(centres, dtype=float)
+
+
+def _lloyd_partials(cols: Sequence[str], current: dict[int, np.ndarray], previous: dict[int, np.ndarray]):
+    """A ``mapInPandas`` function: per start, per-cluster counts and coordinate sums under
+    ``current`` centres, the squared distance to them, and how many rows are labelled
+    differently under ``previous`` ones.  Each task returns starts × k rows, however
+    many points it reads."""
+    d = len(cols)
+
+    def run(batches):
+        acc = {s: [np.zeros(len(c)), np.zeros((len(c), d)), 0.0, 0] for s, c in current.items()}
+        for pdf in batches:
+            x = pdf[list(cols)].to_numpy(dtype=float)
+            for s, c in current.items():
+                dist = ((x[:, None, :] - c[None, :, :]) ** 2).sum(axis=2)
+                labels = dist.argmin(axis=1)
+                a = acc[s]
+                a[0] += np.bincount(labels, minlength=len(c))
+                np.add.at(a[1], labels, x)
+                a[2] += float(dist[np.arange(len(x)), labels].sum())
+                if s in previous:
+                    p = previous[s]
+                    before = ((x[:, None, :] - p[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
+                    a[3] += int((before != labels).sum())
+                else:
+                    a[3] += len(x)
+        rows = [(s, j, int(a[0][j]), *map(float, a[1][j]), a[2] if j == 0 else 0.0, a[3] if j == 0 else 0)
+                for s, a in acc.items() for j in range(len(current[s]))]
+        yield pd.DataFrame(rows, columns=["start", "cluster", "n", *[f"s{i}" for i in range(d)], "sse", "changed"])
+
+    return run
+
+
+def _multi_start_lloyd(points: DataFrame, cols: Sequence[str], starts: dict[int, np.ndarray],
+                       max_rounds: int) -> dict[int, tuple[np.ndarray, float]]:
+    """Lloyd's algorithm for many independent starts at once, one Spark job per round.
+
+    Every round scans the points once for all still-moving starts; tasks
+    reduce their rows to per-cluster partial sums, and a grouped sum merges
+    them.  A start stops when no row changes cluster (its centres are then the
+    means of their own members) and is dropped if a cluster empties.  Returns
+    start → (centres, within-cluster sum of squares at those centres).
+    """
+    d = len(cols)
+    schema = ", ".join(["start int", "cluster int", "n bigint", *[f"s{i} double" for i in range(d)],
+                        "sse double", "changed bigint"])
+    current, previous, done = dict(starts), {}, {}
+    for _ in range(max_rounds):
+        if not current:
+            break
+        merged = (points.mapInPandas(_lloyd_partials(cols, current, previous), schema)
+                  .groupBy("start", "cluster")
+                  .agg(F.sum("n").alias("n"), *[F.sum(f"s{i}").alias(f"s{i}") for i in range(d)],
+                       F.sum("sse").alias("sse"), F.sum("changed").alias("changed"))
+                  .collect())
+        per_start: dict[int, list] = {}
+        for r in merged:
+            per_start.setdefault(r["start"], []).append(r)
+        moved = {}
+        for s, rows in per_start.items():
+            rows.sort(key=lambda r: r["cluster"])
+            counts = np.array([r["n"] for r in rows], dtype=float)
+            changed = sum(r["changed"] for r in rows)
+            sse = sum(r["sse"] for r in rows)
+            if s in previous and changed == 0:
+                done[s] = (current[s], sse)
+                continue
+            if (counts == 0).any():
+                continue
+            moved[s] = np.array([[r[f"s{i}"] for i in range(d)] for r in rows]) / counts[:, None]
+        previous = {s: current[s] for s in moved}
+        current = moved
+    for s, c in current.items():
+        done.setdefault(s, (c, math.inf))
+    return done
+
+
+def kmeans_for_each_k(df: DataFrame, cols: Sequence[str], ks: Sequence[int] = range(2, 9), seed: int = 42,
+                      n_init: int = 10, cluster_col: str = "cluster", max_rounds: int = 300,
+                      refine_rounds: int = 100) -> dict[int, tuple[DataFrame, float]]:
+    """k-means at every k of ``ks``: k → (rows of ``df`` with ``cluster_col``, within-cluster sum of squares).
+
+    ``cols`` must hold no NULLs.  For each k, ``n_init`` starts are seeded by
+    k-means++ on a sample of at most about ``SEED_SAMPLE_ROWS`` rows, and all
+    starts of all k run Lloyd's algorithm together (``_multi_start_lloyd``).
+    The converged start with the lowest within-cluster sum of squares is then
+    confirmed with exact Lloyd steps written as Spark column expressions,
+    until no row changes cluster: every row is nearest to the mean of its own
+    cluster and no cluster is empty.  If that confirmation empties a cluster,
+    the next best start is taken.  Only centres and per-cluster sums reach
+    the driver; the points are persisted while the rounds run.
     """
     points = df.select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
-    assembled = VectorAssembler(inputCols=list(cols), outputCol="_features").transform(points)
     try:
-        def fit(s: int):
-            model = KMeans(k=k, seed=seed + s, maxIter=max_iter, featuresCol="_features",
-                           predictionCol="_start").fit(assembled)
-            return float(model.summary.trainingCost), s, [list(map(float, c)) for c in model.clusterCenters()]
-
-        # The starts are independent; submitting them from a few threads lets
-        # their small jobs share the cluster instead of running one by one.
-        with ThreadPoolExecutor(max_workers=min(n_init, 4)) as pool:
-            fits = list(pool.map(fit, range(n_init)))
-        centres = None
-        for _, _, start in sorted(fits):
-            centres = _refine(points, cols, k, start, refine_rounds) if len(start) == k else None
-            if centres is not None:
-                break
-        if centres is None:
-            raise ValueError(f"no start gave {k} non-empty clusters")
-        nearest = _nearest(cols, centres)
-        cost = points.select(F.sum(F.coalesce(*[F.when(nearest == i, _squared_distance(cols, c))
-                                                for i, c in enumerate(centres)])).alias("cost")).first()["cost"]
-        return df.withColumn(cluster_col, nearest), float(cost or 0.0)
+        n = points.count()
+        fraction = min(1.0, SEED_SAMPLE_ROWS / max(n, 1))
+        sample = np.array([list(r) for r in points.sample(fraction=fraction, seed=seed).collect()], dtype=float)
+        starts, owner = {}, {}
+        for k in ks:
+            for i in range(n_init):
+                init = _kmeans_pp(sample.reshape(-1, len(cols)), int(k), np.random.default_rng([seed, int(k), i]))
+                if init is not None:
+                    sid = len(starts)
+                    starts[sid], owner[sid] = init, int(k)
+        finished = _multi_start_lloyd(points, cols, starts, max_rounds)
+        out = {}
+        for k in ks:
+            ranked = sorted((cost, s) for s, (_, cost) in finished.items() if owner[s] == int(k))
+            centres = None
+            for _, s in ranked:
+                centres = _refine(points, cols, int(k), [list(map(float, c)) for c in finished[s][0]], refine_rounds)
+                if centres is not None:
+                    break
+            if centres is None:
+                raise ValueError(f"no start gave {k} non-empty clusters")
+            nearest = _nearest(cols, centres)
+            cost = points.select(F.sum(F.coalesce(*[F.when(nearest == i, _squared_distance(cols, c))
+                                                    for i, c in enumerate(centres)])).alias("cost")).first()["cost"]
+            out[int(k)] = (df.withColumn(cluster_col, _nearest(cols, centres)), float(cost or 0.0))
+        return out
     finally:
         points.unpersist()
 
 
+def kmeans_fixed_point(df: DataFrame, cols: Sequence[str], k: int, seed: int = 42, n_init: int = 10,
+                       cluster_col: str = "cluster") -> tuple[DataFrame, float]:
+    """Cluster rows of ``df`` on ``cols`` into k groups: (rows with ``cluster_col``, cost).  See
+    ``kmeans_for_each_k``."""
+    return kmeans_for_each_k(df, cols, [k], seed, n_init, cluster_col)[int(k)]
+
+
 def number_clusters_by(df: DataFrame, cluster_col: str, key_col: str) -> DataFrame:
     """Renumber clusters 0..k−1 in ascending order of the members' mean ``key_col``.
 
@@ -138,12 +247,6 @@ def number_clusters_by(df: DataFrame, cluster_col: str, key_col: str) -> DataFra
     return df.withColumn(cluster_col, mapping[F.col(cluster_col)].cast("bigint"))
 
 
-def kmeans_for_each_k(df: DataFrame, cols: Sequence[str], ks: Sequence[int] = range(2, 9), seed: int = 42,
-                      n_init: int = 10) -> dict[int, tuple[DataFrame, float]]:
-    """``kmeans_fixed_point`` at each k: k → (rows with ``cluster``, within-cluster sum of squares)."""
-    return {int(k): kmeans_fixed_point(df, cols, int(k), seed, n_init) for k in ks}
-
-
 def cluster_profile(clustered: DataFrame, cluster_col: str, columns: Sequence[str], digits: int = 1) -> DataFrame:
     """Per-cluster means of ``columns``, rounded with halves to even."""
     return clustered.groupBy(cluster_col).agg(
