@@ -146,3 +146,18 @@ SELECT product_id, category, count(order_item_id)::BIGINT AS items_sold,
        {r(f"CAST(sum({money('price')}) AS DOUBLE)", 2)} AS revenue, {r('avg(review_score)', 2)} AS avg_rating
 FROM ({_WITH_REVIEWS}) GROUP BY product_id, category ORDER BY revenue DESC, product_id LIMIT 200
 """
+
+COHORT_RETENTION_REPORT = f"""
+WITH c AS (SELECT * FROM ({MONTHLY_COHORT_RETENTION})),
+     s AS (SELECT *, max(CASE WHEN month_index = 0 THEN active_customers END)
+                     OVER (PARTITION BY cohort_month)::BIGINT AS cohort_size FROM c)
+SELECT cohort_month, month_index, active_customers, cohort_size,
+       round_even(CAST(active_customers AS DOUBLE) / cohort_size, 3) * 100.0 AS retention_pct
+FROM s ORDER BY cohort_month, month_index
+"""
+
+# Month indexes 0 to 12 as columns; an index nobody reached is NULL.
+RETENTION_MATRIX = ("SELECT cohort_month, "
+                    + ", ".join(f'max(CASE WHEN month_index = {i} THEN retention_pct END) AS "{i}"'
+                                for i in range(13))
+                    + f" FROM ({COHORT_RETENTION_REPORT}) GROUP BY cohort_month ORDER BY cohort_month")

@@ -78,6 +78,9 @@ CASES = {
     "commerce_payment_type_share": (commerce.run_payment_type_share, commerce_sql.PAYMENT_TYPE_SHARE),
     "commerce_category_options": (commerce.run_category_options, commerce_sql.CATEGORY_OPTIONS),
     "commerce_filtered_products": (commerce.run_filtered_products, commerce_sql.FILTERED_PRODUCTS),
+    "commerce_retention_matrix": (commerce.run_retention_matrix, commerce_sql.RETENTION_MATRIX),
+    "profile_table": (profiles.run_profile_table, profiles_sql.PROFILE_TABLE),
+    "profile_numeric_share": (profiles.run_profile_numeric_share, profiles_sql.NUMERIC_SHARE),
     "profile_null_counts": (profiles.run_profile_null_counts, profiles_sql.NULL_COUNTS),
     "profile_sentinel_share": (profiles.run_profile_sentinel_share, profiles_sql.SENTINEL_SHARE),
     "profile_value_counts": (profiles.run_profile_value_counts, profiles_sql.VALUE_COUNTS),
