@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from insight_engine.functions.expressions import (
@@ -133,6 +133,21 @@ def timely_deliveries(orders: DataFrame) -> DataFrame:
                         F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date")))
 
 
+# Bands of a delivery's calendar days late against the promised date
+# (negative = early), as (inclusive upper bound, label); later deliveries fall
+# in the last band.
+DELAY_BANDS = ((-15, "1. 15+ days early"), (-8, "2. 8-14 days early"), (-1, "3. 1-7 days early"),
+               (0, "4. on the promised day"), (7, "5. 1-7 days late"), (14, "6. 8-14 days late"))
+LAST_DELAY_BAND = "7. 15+ days late"
+
+
+def delay_band(days_late: Column) -> Column:
+    band = F.lit(LAST_DELAY_BAND)
+    for upper, label in reversed(DELAY_BANDS):
+        band = F.when(days_late <= upper, F.lit(label)).otherwise(band)
+    return band
+
+
 # ---------------------------------------------------------------- analyses
 
 def kpi_summary(orders: DataFrame, customers: DataFrame, payments: DataFrame) -> DataFrame:
@@ -294,6 +309,27 @@ def retention_matrix(orders: DataFrame, customers: DataFrame, max_index: int = 1
     return cust.retention_grid(cust.with_retention(cells), max_index).orderBy("cohort_month")
 
 
+def review_score_by_delay(orders: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Review scores of delivered orders by how early or late they arrived against the promised date.
+
+    Per delay band: delivered orders, orders with a review, their mean score
+    (each order's reviews averaged first, re-sent review copies collapsed) and
+    the share of reviewed orders scoring 2 or less.  Orders without a review
+    count toward ``order_count`` only.
+    """
+    scores = (reviews.dropDuplicates(["order_id", "review_id"])
+              .groupBy("order_id").agg(F.avg("review_score").alias("order_score")))
+    delivered = timely_deliveries(orders).select(
+        "order_id", day_gap("order_delivered_customer_date", "order_estimated_delivery_date").alias("days_late"))
+    return delivered.join(scores, "order_id", "left").groupBy(delay_band(F.col("days_late")).alias("delay_band")) \
+        .agg(F.count(F.lit(1)).cast("bigint").alias("order_count"),
+             F.count("order_score").cast("bigint").alias("reviewed_orders"),
+             round_half_away(F.avg("order_score"), 2).alias("avg_review_score"),
+             round_half_away(percent(F.count_if(F.col("order_score") <= 2), F.count("order_score")), 1)
+             .alias("low_score_pct")) \
+        .orderBy("delay_band")
+
+
 def top_customers_by_ltv(orders: DataFrame, customers: DataFrame, payments: DataFrame,
                          n: int = 20) -> DataFrame:
     """The n (person, state) pairs with the highest payments on delivered orders."""
@@ -420,6 +456,10 @@ def run_retention_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention_matrix(_t(spark, data_dir, "shop_orders"), _t(spark, data_dir, "shop_customers"))
 
 
+def run_review_score_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    return review_score_by_delay(_t(spark, data_dir, "shop_orders"), _t(spark, data_dir, "order_reviews"))
+
+
 def run_top_customers_by_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_customers_by_ltv(_t(spark, data_dir, "shop_orders"), _t(spark, data_dir, "shop_customers"),
                                 _t(spark, data_dir, "order_payments"))

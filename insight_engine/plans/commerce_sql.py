@@ -161,3 +161,20 @@ RETENTION_MATRIX = ("SELECT cohort_month, "
                     + ", ".join(f'max(CASE WHEN month_index = {i} THEN retention_pct END) AS "{i}"'
                                 for i in range(13))
                     + f" FROM ({COHORT_RETENTION_REPORT}) GROUP BY cohort_month ORDER BY cohort_month")
+
+REVIEW_SCORE_BY_DELAY = f"""
+WITH s AS (SELECT order_id, avg(review_score) AS order_score
+           FROM (SELECT DISTINCT ON (order_id, review_id) order_id, review_id, review_score FROM order_reviews)
+           GROUP BY order_id),
+     d AS (SELECT order_id, date_diff('day', CAST(order_estimated_delivery_date AS DATE),
+                                      CAST(order_delivered_customer_date AS DATE)) AS days_late
+           FROM shop_orders WHERE order_status = 'delivered' AND order_delivered_customer_date IS NOT NULL)
+SELECT CASE WHEN days_late <= -15 THEN '1. 15+ days early' WHEN days_late <= -8 THEN '2. 8-14 days early'
+            WHEN days_late <= -1 THEN '3. 1-7 days early' WHEN days_late <= 0 THEN '4. on the promised day'
+            WHEN days_late <= 7 THEN '5. 1-7 days late' WHEN days_late <= 14 THEN '6. 8-14 days late'
+            ELSE '7. 15+ days late' END AS delay_band,
+       count(*)::BIGINT AS order_count, count(order_score)::BIGINT AS reviewed_orders,
+       {r('avg(order_score)', 2)} AS avg_review_score,
+       {r(pct('count(*) FILTER (WHERE order_score <= 2)', 'count(order_score)'), 1)} AS low_score_pct
+FROM d LEFT JOIN s USING (order_id) GROUP BY 1 ORDER BY 1
+"""

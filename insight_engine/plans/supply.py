@@ -188,6 +188,24 @@ def filtered_late_shipments(shipments: DataFrame, category: str | None = None, n
     )
 
 
+def profit_by_department(shipments: DataFrame) -> DataFrame:
+    """Order lines, sales, profit and mean profit ratio per department and market, most profitable first.
+
+    Copies of an order line (same ``order_item_id``) are counted once.
+    """
+    lines = shipments.dropDuplicates(["order_item_id"])
+    return lines.groupBy("department_name", "market").agg(
+        F.count(F.lit(1)).cast("bigint").alias("line_count"),
+        round_half_away(F.sum(F.col("sales").cast(MONEY_SUM_TYPE)).cast("double"), 2).alias("total_sales"),
+        round_half_away(F.sum(F.col("order_profit_per_order").cast(MONEY_SUM_TYPE)).cast("double"), 2)
+        .alias("total_profit"),
+        # An exact sum, so the mean does not depend on the order rows are added in.
+        round_half_away(F.try_divide(F.sum(F.col("order_item_profit_ratio").cast(MONEY_SUM_TYPE)).cast("double"),
+                                     F.count("order_item_profit_ratio")), 3).alias("avg_profit_ratio"),
+    ).orderBy(F.col("total_profit").desc_nulls_last(), F.col("department_name").asc_nulls_last(),
+              F.col("market").asc_nulls_last())
+
+
 def overall_late_rate(shipments: DataFrame) -> DataFrame:
     """Lines, late lines and late share over the whole table, and the number of shipping modes."""
     measured = shipments.agg(
@@ -248,5 +266,9 @@ def run_filtered_late_shipments(spark: SparkSession, data_dir: str) -> DataFrame
     return filtered_late_shipments(_s(spark, data_dir))
 
 
+def run_profit_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profit_by_department(_s(spark, data_dir))
+
+
 def run_overall_late_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return overall_late_rate(_s(spark, data_dir))

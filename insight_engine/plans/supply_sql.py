@@ -88,3 +88,13 @@ SELECT count(*)::BIGINT AS total_orders, {LATE}::BIGINT AS late_orders,
        {r(pct(LATE, 'count(*)'), 1)} AS late_pct, count(DISTINCT shipping_mode)::BIGINT AS shipping_modes
 FROM shipments
 """
+
+PROFIT_BY_DEPARTMENT = f"""
+SELECT department_name, market, count(*)::BIGINT AS line_count,
+       {r(f"CAST(sum({money('sales')}) AS DOUBLE)", 2)} AS total_sales,
+       {r(f"CAST(sum({money('order_profit_per_order')}) AS DOUBLE)", 2)} AS total_profit,
+       {r(f"CAST(sum({money('order_item_profit_ratio')}) AS DOUBLE) / count(order_item_profit_ratio)", 3)}
+       AS avg_profit_ratio
+FROM (SELECT DISTINCT ON (order_item_id) * FROM shipments)
+GROUP BY department_name, market ORDER BY total_profit DESC NULLS LAST, department_name, market
+"""

@@ -81,6 +81,8 @@ CASES = {
     "commerce_retention_matrix": (commerce.run_retention_matrix, commerce_sql.RETENTION_MATRIX),
     "profile_table": (profiles.run_profile_table, profiles_sql.PROFILE_TABLE),
     "profile_numeric_share": (profiles.run_profile_numeric_share, profiles_sql.NUMERIC_SHARE),
+    "commerce_review_score_by_delay": (commerce.run_review_score_by_delay, commerce_sql.REVIEW_SCORE_BY_DELAY),
+    "supply_profit_by_department": (supply.run_profit_by_department, supply_sql.PROFIT_BY_DEPARTMENT),
     "profile_null_counts": (profiles.run_profile_null_counts, profiles_sql.NULL_COUNTS),
     "profile_sentinel_share": (profiles.run_profile_sentinel_share, profiles_sql.SENTINEL_SHARE),
     "profile_value_counts": (profiles.run_profile_value_counts, profiles_sql.VALUE_COUNTS),
