@@ -2,8 +2,8 @@
 
 Jobs that cut lineage or persist intermediate tables write below the
 session's checkpoint folder (``spark.checkpoint.dir``), which on a cluster is
-a shared, fault-tolerant file system.  A folder is chosen here only when the
-session has none, as happens in local test runs.
+a shared, fault-tolerant file system.  A folder is chosen here only when a
+local-mode session has none, as happens in test runs.
 """
 
 from __future__ import annotations
@@ -15,14 +15,22 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, setting a local one only if none is configured."""
+    """The session's checkpoint folder (``spark.checkpoint.dir``).
+
+    A local-mode session without one (a single machine, as in tests) gets a
+    new temporary folder.  Any other session must name shared storage, since
+    executors on other machines read what is written there.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        configured = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage (for example HDFS or an "
+                               "object store); jobs persist intermediate tables and checkpoints there")
+        configured = tempfile.mkdtemp(prefix="run-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
