@@ -139,6 +139,26 @@ def brand_pricing(listings: DataFrame, min_count: int = 30, n: int = 20) -> Data
     return top_n(measured, [F.col("product_count").desc(), F.col("brand").asc_nulls_last()], n)
 
 
+def brand_discount_depth(listings: DataFrame, min_count: int = 30, deep_pct: float = 50.0) -> DataFrame:
+    """How often each brand sells at a deep discount.
+
+    Over listings with a brand, a retail price above 0 and a discounted
+    price: per brand with at least ``min_count`` such listings, the listings
+    discounted by more than ``deep_pct`` % of retail and their share.  Brands
+    with the largest deep-discount share first.
+    """
+    priced = listings.where(F.col("brand").isNotNull() & (F.col("retail_price") > 0)
+                            & F.col("discounted_price").isNotNull())
+    return priced.groupBy("brand").agg(
+        F.count(F.lit(1)).cast("bigint").alias("product_count"),
+        F.count_if(discount_pct("retail_price", "discounted_price") > F.lit(deep_pct)).cast("bigint")
+        .alias("deep_discount_count"),
+    ).where(F.col("product_count") >= min_count).select(
+        "brand", "product_count", "deep_discount_count",
+        round_half_away(percent("deep_discount_count", "product_count"), 1).alias("deep_discount_pct"),
+    ).orderBy(F.col("deep_discount_pct").desc(), F.col("brand").asc_nulls_last())
+
+
 def discount_vs_rating_correlation(listings: DataFrame) -> DataFrame:
     """Pearson r of unrounded discount with the numeric rating, over rated listings."""
     rated = listings.withColumn("_rating", finite_number("product_rating")) \
@@ -227,6 +247,10 @@ def run_brand_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
     return brand_pricing(_l(spark, data_dir))
 
 
+def run_brand_discount_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return brand_discount_depth(_l(spark, data_dir))
+
+
 def run_discount_vs_rating_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return discount_vs_rating_correlation(_l(spark, data_dir))
 

@@ -95,3 +95,11 @@ SELECT uniq_id, product_name, brand, {CATEGORY} AS category, retail_price, disco
 FROM listings WHERE retail_price IS NOT NULL
 ORDER BY discount_pct DESC NULLS LAST, uniq_id LIMIT 200
 """
+
+BRAND_DISCOUNT_DEPTH = f"""
+WITH l AS (SELECT brand, (retail_price - discounted_price) / retail_price * 100.0 AS d FROM listings
+           WHERE brand IS NOT NULL AND retail_price > 0 AND discounted_price IS NOT NULL)
+SELECT brand, count(*)::BIGINT AS product_count, count(*) FILTER (WHERE d > 50)::BIGINT AS deep_discount_count,
+       {r(pct('count(*) FILTER (WHERE d > 50)', 'count(*)'), 1)} AS deep_discount_pct
+FROM l GROUP BY brand HAVING count(*) >= 30 ORDER BY deep_discount_pct DESC, brand
+"""

@@ -330,6 +330,30 @@ def review_score_by_delay(orders: DataFrame, reviews: DataFrame) -> DataFrame:
         .orderBy("delay_band")
 
 
+def seller_fulfillment(orders: DataFrame, items: DataFrame, min_items: int = 30) -> DataFrame:
+    """How reliably each seller hands delivered orders' items to the carrier by the shipping limit.
+
+    Per seller with at least ``min_items`` items of delivered orders that
+    have a carrier hand-off time: items, the share handed over after the
+    item's shipping limit, and the mean calendar days of slack (limit minus
+    hand-off, negative when late).  Copies of an item row are counted once.
+    Least reliable sellers first.
+    """
+    handed = delivered_orders(orders).where(F.col("order_delivered_carrier_date").isNotNull()) \
+        .select("order_id", "order_delivered_carrier_date")
+    lines = items.dropDuplicates(["order_id", "order_item_id"]) \
+        .select("order_id", "seller_id", "shipping_limit_date").join(handed, "order_id")
+    return lines.groupBy("seller_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("item_count"),
+        F.count_if(F.col("order_delivered_carrier_date") > F.col("shipping_limit_date")).alias("_late"),
+        F.avg(day_gap("shipping_limit_date", "order_delivered_carrier_date")).alias("_slack"),
+    ).where(F.col("item_count") >= min_items).select(
+        "seller_id", "item_count",
+        round_half_away(percent("_late", "item_count"), 1).alias("late_handoff_pct"),
+        round_half_away("_slack", 2).alias("avg_slack_days"),
+    ).orderBy(F.col("late_handoff_pct").desc(), F.col("seller_id").asc_nulls_last())
+
+
 def top_customers_by_ltv(orders: DataFrame, customers: DataFrame, payments: DataFrame,
                          n: int = 20) -> DataFrame:
     """The n (person, state) pairs with the highest payments on delivered orders."""
@@ -460,6 +484,10 @@ def run_review_score_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return review_score_by_delay(_t(spark, data_dir, "shop_orders"), _t(spark, data_dir, "order_reviews"))
 
 
+def run_seller_fulfillment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return seller_fulfillment(_t(spark, data_dir, "shop_orders"), _t(spark, data_dir, "order_items"))
+
+
 def run_top_customers_by_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_customers_by_ltv(_t(spark, data_dir, "shop_orders"), _t(spark, data_dir, "shop_customers"),
                                 _t(spark, data_dir, "order_payments"))

@@ -178,3 +178,14 @@ SELECT CASE WHEN days_late <= -15 THEN '1. 15+ days early' WHEN days_late <= -8
        {r(pct('count(*) FILTER (WHERE order_score <= 2)', 'count(order_score)'), 1)} AS low_score_pct
 FROM d LEFT JOIN s USING (order_id) GROUP BY 1 ORDER BY 1
 """
+
+SELLER_FULFILLMENT = f"""
+WITH i AS (SELECT DISTINCT ON (order_id, order_item_id) order_id, seller_id, shipping_limit_date FROM order_items),
+     j AS (SELECT i.seller_id, i.shipping_limit_date, o.order_delivered_carrier_date AS handed
+           FROM i JOIN shop_orders o ON i.order_id = o.order_id
+           WHERE {_DELIVERED} AND o.order_delivered_carrier_date IS NOT NULL)
+SELECT seller_id, count(*)::BIGINT AS item_count,
+       {r(pct('count(*) FILTER (WHERE handed > shipping_limit_date)', 'count(*)'), 1)} AS late_handoff_pct,
+       {r("avg(date_diff('day', CAST(handed AS DATE), CAST(shipping_limit_date AS DATE)))", 2)} AS avg_slack_days
+FROM j GROUP BY seller_id HAVING count(*) >= 30 ORDER BY late_handoff_pct DESC, seller_id
+"""

@@ -53,6 +53,17 @@ def value_by_position(players: DataFrame) -> DataFrame:
     return measured.orderBy(F.col("avg_value_eur").desc(), F.col("position").asc_nulls_last())
 
 
+def value_by_nationality(players: DataFrame, min_count: int = 50) -> DataFrame:
+    """Players, mean rating and mean market value per nationality with at least ``min_count`` valued players."""
+    measured = players.where(F.col("value_eur").isNotNull() & F.col("nationality").isNotNull()) \
+        .groupBy("nationality").agg(
+            F.count(F.lit(1)).cast("bigint").alias("player_count"),
+            round_half_away(F.avg("overall"), 1).alias("avg_overall"),
+            round_half_away(F.avg("value_eur"), 0).alias("avg_value_eur"),
+        ).where(F.col("player_count") >= min_count)
+    return measured.orderBy(F.col("avg_value_eur").desc(), F.col("nationality").asc_nulls_last())
+
+
 def roi_by_position(players: DataFrame, min_count: int = 30) -> DataFrame:
     """Mean of value ÷ overall per listed position with at least ``min_count`` players."""
     eligible = players.where(F.col("value_eur").isNotNull() & (F.col("overall") > 0))
@@ -135,6 +146,10 @@ def run_value_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     return value_by_position(_p(spark, data_dir))
 
 
+def run_value_by_nationality(spark: SparkSession, data_dir: str) -> DataFrame:
+    return value_by_nationality(_p(spark, data_dir))
+
+
 def run_roi_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     return roi_by_position(_p(spark, data_dir))
 

@@ -71,3 +71,10 @@ STANDARDIZE = ("WITH o AS (SELECT * FROM players WHERE pace IS NOT NULL), s AS (
                + ", ".join(f"CASE WHEN {f} IS NULL THEN NULL WHEN s_{f} = 0 THEN 0.0::DOUBLE "
                            f"ELSE ({f} - m_{f}) / s_{f} END AS {f}_z" for f in STYLE)
                + " FROM o, s")
+
+VALUE_BY_NATIONALITY = f"""
+SELECT nationality, count(*)::BIGINT AS player_count, {r('avg(overall)', 1)} AS avg_overall,
+       {r('avg(value_eur)', 0)} AS avg_value_eur
+FROM players WHERE value_eur IS NOT NULL AND nationality IS NOT NULL
+GROUP BY nationality HAVING count(*) >= 50 ORDER BY avg_value_eur DESC, nationality
+"""
