@@ -129,3 +129,44 @@ def test_elbow_cost_at_four_matches_the_assignment(spark):
     _, cost4 = player_models.archetypes(players, k=4, n_init=4)
     assert runs[4][1] == pytest.approx(cost4, rel=1e-12)
     assert runs[3][1] > 0
+
+
+def test_archetype_job_writes_a_fixed_point_its_profile_and_the_elbow(spark, scratch):
+    folder = data_dir("sf0.01")
+    players = read_table(spark, folder, "players")
+    assigned = player_models.archetype_clustering(spark, folder, out_dir=scratch).toPandas()
+    feats = player_models.style_features(players).toPandas().merge(assigned, on="player_id")
+    assert len(assigned) == len(feats) == players.where(F.col("pace").isNotNull()).count()
+    x = feats[list(player_models.Z_FEATURES)].to_numpy()
+    lab = feats["cluster"].to_numpy()
+    centres = np.array([x[lab == c].mean(axis=0) for c in range(4)])
+    dist = ((x[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+    assert np.allclose(dist[np.arange(len(x)), lab], dist.min(axis=1), rtol=0, atol=1e-9)
+
+    raw = assigned.merge(players.select("player_id", *player_models.PROFILE_COLUMNS).toPandas(), on="player_id")
+    profile = {r["cluster"]: r for r in spark.read.parquet(f"{scratch}/profile").collect()}
+    assert sorted(profile) == [0, 1, 2, 3]
+    for c, group in raw.groupby("cluster"):
+        for col in player_models.PROFILE_COLUMNS:
+            assert profile[c][col] == pytest.approx(round(group[col].mean(), 1), abs=0.051)
+
+    elbow = {r["k"]: r["inertia"] for r in spark.read.parquet(f"{scratch}/elbow").collect()}
+    assert sorted(elbow) == list(range(2, 9))
+    assert elbow[4] == pytest.approx(dist[np.arange(len(x)), lab].sum(), rel=1e-9)
+
+
+def test_valuation_report_lists_the_extreme_residuals(spark, scratch):
+    folder = data_dir("sf0.01")
+    players = read_table(spark, folder, "players")
+    report = player_models.valuation_report(spark, folder, out_dir=scratch, n=10).collect()
+    residuals = player_models.value_residuals(players).toPandas().set_index("player_id")["residual"]
+    under = [r for r in report if r["side"] == "under"]
+    over = [r for r in report if r["side"] == "over"]
+    assert [r["rank"] for r in under] == list(range(1, 11)) and [r["rank"] for r in over] == list(range(1, 11))
+    assert [r["residual"] for r in sorted(under, key=lambda r: r["rank"])] == \
+        pytest.approx(list(np.sort(residuals.to_numpy())[:10]), abs=1e-9)
+    assert [r["residual"] for r in sorted(over, key=lambda r: r["rank"])] == \
+        pytest.approx(list(np.sort(residuals.to_numpy())[::-1][:10]), abs=1e-9)
+    model = spark.read.parquet(f"{scratch}/model").first()
+    assert model["r2"] == player_models.value_regression(players).first()["r2"]
+    assert spark.read.parquet(f"{scratch}/residuals").count() == len(residuals)
