@@ -63,28 +63,59 @@ def _nearest(cols: Sequence[str], centres: Sequence[Sequence[float]]) -> Column:
     return F.array_min(F.array(*pairs))["i"]
 
 
-def _means(df: DataFrame, cols: Sequence[str], cluster_col: str) -> dict[int, list[float]]:
-    rows = df.groupBy(cluster_col).agg(*[F.avg(c).alias(c) for c in cols]).collect()
-    return {int(r[cluster_col]): [float(r[c]) for c in cols] for r in rows}
-
-
-def _refine(points: DataFrame, cols: Sequence[str], k: int, centres: list[list[float]],
-            rounds: int) -> list[list[float]] | None:
-    """Lloyd steps from ``centres`` until no point changes cluster; None if a cluster empties.
-
-    Labels are recomputed from the points each round, so the plan does not
-    grow with the number of rounds.
+def _refine_each(points: DataFrame, cols: Sequence[str], centres: dict[int, list[list[float]]],
+                 rounds: int) -> dict[int, list[list[float]] | None]:
+    """Exact Lloyd steps for several independent sets of centres at once.
+
+    Each set (key → its k centres) moves until no point changes cluster, or
+    becomes None if one of its clusters empties.  A round is two jobs for all
+    sets together: one grouped mean over (set, cluster), whose rows are the
+    points repeated once per set inside the aggregation's own stage, and one
+    count of points whose cluster would change.  Labels are recomputed from
+    the points each round, so the plan does not grow with the rounds.
     """
+    done: dict[int, list[list[float]] | None] = {}
+    active = dict(centres)
     for _ in range(rounds):
-        means = _means(points.withColumn("_c", _nearest(cols, centres)), cols, "_c")
-        if len(means) < k:
-            return None
-        moved = [means[i] for i in range(k)]
-        changed = points.where(_nearest(cols, centres) != _nearest(cols, moved)).limit(1).count()
-        centres = moved
-        if changed == 0:
-            return centres
-    return centres
+        if not active:
+            break
+        keys = sorted(active)
+        per_set = F.explode(F.array(*[F.struct(F.lit(key).alias("_set"), _nearest(cols, active[key]).alias("_c"))
+                                      for key in keys]))
+        rows = (points.select(*cols, per_set.alias("_sc"))
+                .groupBy(F.col("_sc._set").alias("_set"), F.col("_sc._c").alias("_c"))
+                .agg(*[F.avg(c).alias(c) for c in cols]).collect())
+        means: dict[int, dict[int, list[float]]] = {}
+        for r in rows:
+            means.setdefault(int(r["_set"]), {})[int(r["_c"])] = [float(r[c]) for c in cols]
+        moved = {}
+        for key in keys:
+            k, found = len(active[key]), means.get(key, {})
+            if len(found) < k:
+                done[key] = None
+            else:
+                moved[key] = [found[i] for i in range(k)]
+        if not moved:
+            break
+        changes = points.agg(*[F.count_if(_nearest(cols, active[key]) != _nearest(cols, moved[key]))
+                               .alias(f"_x{key}") for key in sorted(moved)]).first()
+        active = {}
+        for key, c in moved.items():
+            if changes[f"_x{key}"] == 0:
+                done[key] = c
+            else:
+                active[key] = c
+    done.update(active)
+    return done
+
+
+def _within_cluster_costs(points: DataFrame, cols: Sequence[str],
+                          centres: dict[int, list[list[float]]]) -> dict[int, float]:
+    """Sum of squared distances to the nearest centre, for every set of centres, in one job."""
+    keys = sorted(centres)
+    nearest_d = {key: F.array_min(F.array(*[_squared_distance(cols, c) for c in centres[key]])) for key in keys}
+    row = points.agg(*[F.sum(nearest_d[key]).alias(f"_w{key}") for key in keys]).first()
+    return {key: float(row[f"_w{key}"] or 0.0) for key in keys}
 
 
 # Rows drawn to seed the starts: enough candidates for k-means++ to spread the
@@ -190,13 +221,13 @@ def kmeans_for_each_k(df: DataFrame, cols: Sequence[str], ks: Sequence[int] = ra
 
     ``cols`` must hold no NULLs.  For each k, ``n_init`` starts are seeded by
     k-means++ on a sample of at most about ``SEED_SAMPLE_ROWS`` rows, and all
-    starts of all k run Lloyd's algorithm together (``_multi_start_lloyd``).
-    The converged start with the lowest within-cluster sum of squares is then
-    confirmed with exact Lloyd steps written as Spark column expressions,
-    until no row changes cluster: every row is nearest to the mean of its own
-    cluster and no cluster is empty.  If that confirmation empties a cluster,
-    the next best start is taken.  Only centres and per-cluster sums reach
-    the driver; the points are persisted while the rounds run.
+    starts of all k run Lloyd's algorithm together (``_multi_start_lloyd``)
+    until no row changes cluster, so every row is nearest to the mean of its
+    own cluster and no cluster is empty; a start that empties a cluster is
+    dropped.  The start with the lowest within-cluster sum of squares is kept
+    for each k, and rows are labelled with its centres by the same distance
+    arithmetic (lowest index on ties).  Only centres and per-cluster sums
+    reach the driver; the points are persisted while the rounds run.
     """
     points = df.select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -211,21 +242,28 @@ def kmeans_for_each_k(df: DataFrame, cols: Sequence[str], ks: Sequence[int] = ra
                     sid = len(starts)
                     starts[sid], owner[sid] = init, int(k)
         finished = _multi_start_lloyd(points, cols, starts, max_rounds)
-        out = {}
-        for k in ks:
-            ranked = sorted((cost, s) for s, (_, cost) in finished.items() if owner[s] == int(k))
-            centres = None
-            for _, s in ranked:
-                centres = _refine(points, cols, int(k), [list(map(float, c)) for c in finished[s][0]], refine_rounds)
-                if centres is not None:
-                    break
-            if centres is None:
+        chosen: dict[int, list[list[float]]] = {}
+        costs: dict[int, float] = {}
+        unsettled: dict[int, list[list[float]]] = {}
+        for k in dict.fromkeys(int(k) for k in ks):
+            options = sorted((cost, s) for s, (_, cost) in finished.items() if owner[s] == k)
+            if not options:
                 raise ValueError(f"no start gave {k} non-empty clusters")
-            nearest = _nearest(cols, centres)
-            cost = points.select(F.sum(F.coalesce(*[F.when(nearest == i, _squared_distance(cols, c))
-                                                    for i, c in enumerate(centres)])).alias("cost")).first()["cost"]
-            out[int(k)] = (df.withColumn(cluster_col, _nearest(cols, centres)), float(cost or 0.0))
-        return out
+            cost, best = options[0]
+            centres = [list(map(float, c)) for c in finished[best][0]]
+            if math.isfinite(cost):
+                chosen[k], costs[k] = centres, cost
+            else:
+                unsettled[k] = centres
+        if unsettled:
+            # Only when every start of a k ran out of rounds: continue it with
+            # exact steps in Spark expressions until no row moves.
+            for k, centres in _refine_each(points, cols, unsettled, refine_rounds).items():
+                if centres is None:
+                    raise ValueError(f"no start gave {k} non-empty clusters")
+                chosen[k] = centres
+            costs.update(_within_cluster_costs(points, cols, {k: chosen[k] for k in unsettled}))
+        return {k: (df.withColumn(cluster_col, _nearest(cols, chosen[k])), costs[k]) for k in chosen}
     finally:
         points.unpersist()
 

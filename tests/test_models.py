@@ -170,3 +170,19 @@ def test_valuation_report_lists_the_extreme_residuals(spark, scratch):
     model = spark.read.parquet(f"{scratch}/model").first()
     assert model["r2"] == player_models.value_regression(players).first()["r2"]
     assert spark.read.parquet(f"{scratch}/residuals").count() == len(residuals)
+
+
+def test_kmeans_out_of_rounds_is_finished_by_exact_steps(spark):
+    # One distributed round cannot settle these starts, so the exact Spark-side steps finish them.
+    pts = np.array([[0.0, 0.0], [0.5, 0.2], [0.1, 0.9], [0.1, 0.9], [6.0, 6.0], [6.5, 5.5],
+                    [5.8, 6.4], [3.0, 3.1], [12.0, 0.0], [2.0, 2.5], [9.0, 1.0]])
+    df = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(pts)], "id int, a double, b double")
+    runs = ml.kmeans_for_each_k(df, ["a", "b"], [2, 3], seed=3, n_init=3, max_rounds=1)
+    for k, (clustered, cost) in runs.items():
+        labels = dict(clustered.select("id", "cluster").collect())
+        lab = np.array([labels[i] for i in range(len(pts))])
+        assert sorted(set(lab)) == list(range(k))
+        centres = np.array([pts[lab == c].mean(axis=0) for c in range(k)])
+        dist = ((pts[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+        assert np.allclose(dist[np.arange(len(pts)), lab], dist.min(axis=1), rtol=0, atol=1e-9)
+        assert cost == pytest.approx(dist[np.arange(len(pts)), lab].sum(), rel=1e-9)
