@@ -168,18 +168,19 @@ def archetype_clustering(spark: SparkSession, data_dir: str, out_dir: str | None
     Writes ``profile`` (means per archetype) and ``elbow`` (cost for k = 2..8)
     under ``out_dir`` (a new folder below the checkpoint folder when not
     given) and returns (player_id, cluster) read back from ``assignments``.
+    Existing outputs in ``out_dir`` are never replaced: the write fails instead.
     """
     out = out_dir or fresh_dir(spark, "archetypes")
     players = _p(spark, data_dir)
     runs = archetype_runs(players, sorted(set(range(2, 9)) | {k}), n_init=n_init)
     clustered, _ = runs[k]
-    clustered.select("player_id", "cluster").write.mode("overwrite").parquet(f"{out}/assignments")
+    clustered.select("player_id", "cluster").write.mode("errorifexists").parquet(f"{out}/assignments")
     assigned = spark.read.parquet(f"{out}/assignments")
     profile = ml.cluster_profile(
         assigned.join(outfield(players), "player_id"), "cluster", PROFILE_COLUMNS, 1)
-    profile.write.mode("overwrite").parquet(f"{out}/profile")
+    profile.write.mode("errorifexists").parquet(f"{out}/profile")
     elbow_table(spark, {kk: v for kk, v in runs.items() if 2 <= kk <= 8}) \
-        .write.mode("overwrite").parquet(f"{out}/elbow")
+        .write.mode("errorifexists").parquet(f"{out}/elbow")
     return assigned
 
 
@@ -187,12 +188,13 @@ def valuation_report(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Fit the value model, persist every residual and the model summary, return the extremes.
 
     Writes ``residuals`` and ``model`` under ``out_dir`` (a new folder below
-    the checkpoint folder when not given).
+    the checkpoint folder when not given); existing outputs there are never
+    replaced.
     """
     out = out_dir or fresh_dir(spark, "valuation")
     players = _p(spark, data_dir)
-    value_residuals(players).write.mode("overwrite").parquet(f"{out}/residuals")
-    value_regression(players).write.mode("overwrite").parquet(f"{out}/model")
+    value_residuals(players).write.mode("errorifexists").parquet(f"{out}/residuals")
+    value_regression(players).write.mode("errorifexists").parquet(f"{out}/model")
     return valuation_extremes(spark.read.parquet(f"{out}/residuals"), n)
 
 
