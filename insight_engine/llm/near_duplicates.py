@@ -39,8 +39,8 @@ MISS = 1e-6
 """Highest posterior probability of a link at which a pair may be dropped."""
 
 _FACTORS = np.random.default_rng(5).integers(1, 1 << 32, ROWS * BANDS, dtype=np.uint32) | np.uint32(1)
-SAMPLE_TEXTS, FREQUENT_SHINGLES = 2000, 100_000
-"""Bounds on what is learned about frequent shingles."""
+FREQUENT_SHINGLES = 200_000
+"""How many frequent shingles are told apart; the rest count as equally rare."""
 
 _SKETCH = "id long, n_shingles long, digest binary, bands array<long>, signature binary"
 
@@ -182,17 +182,18 @@ def _of_several_components(rows: DataFrame, group: str) -> DataFrame:
 
 
 def _frequent_shingles(texts: DataFrame) -> np.ndarray:
-    """Shingles that recur in a sample of the texts, the most frequent last.
+    """The shingles that recur most over all the texts, the most frequent last.
 
     They only set the order in which shingles count as rare.  Any order finds all pairs; a good one finds few others.
     """
-    def explode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for text in batch["text"]:
-                yield pd.DataFrame({"shingle": np.unique(shingles(text)).view(np.int64)})
+            for at in range(0, len(batch), 500):
+                found = [np.unique(shingles(text)) for text in batch["text"].iloc[at:at + 500]]
+                shingle, n = np.unique(np.concatenate(found), return_counts=True)
+                yield pd.DataFrame({"shingle": shingle.view(np.int64), "n": n})
 
-    sample = texts.select("id", "text").orderBy(F.xxhash64("id")).limit(SAMPLE_TEXTS)
-    counts = (sample.mapInPandas(explode, "shingle long").groupBy("shingle").agg(F.count(F.lit(1)).alias("n"))
+    counts = (texts.select("text").mapInPandas(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
               .where("n > 2").orderBy(F.desc("n"), "shingle").limit(FREQUENT_SHINGLES))
     return np.array([r["shingle"] for r in counts.collect()][::-1], np.int64).view(np.uint64)
 
