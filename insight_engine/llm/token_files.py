@@ -34,6 +34,13 @@ _SPACE = "\u0120"
 """How byte-level vocabularies write a leading space."""
 
 
+def _cut(text: str) -> list[str]:
+    """The text cut at each single space between two other characters, the quick way where white space is plain."""
+    if " ".join(text.split()) == text.replace("\n", " "):
+        return text.split(" ")
+    return _WORD_GAP.split(text)
+
+
 class Encoder:
     """Ids of whole texts, as the tokenizer gives them.
 
@@ -77,7 +84,7 @@ class Encoder:
     def __call__(self, texts: list[str]) -> list[bytes]:
         if not self.by_piece:
             return [x.tobytes() for x in self._encode(texts)]
-        pieces = [_WORD_GAP.split(t) for t in texts]
+        pieces = [_cut(t) for t in texts]
         firsts = self._encode([p.pop(0) for p in pieces])
         found = [list(map(self.known.get, p)) for p in pieces]
         partly = [(p, f) for p, f in zip(pieces, found) if None in f]
