@@ -124,7 +124,9 @@ def _confirmed(pairs: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataF
     compared = (pairs.join(of(sketches, "b", "signature"), "b").join(of(sketches, "a", "signature"), "a")
                 .where(likely("signature_a", "signature_b")).select("a", "b"))
     survivors = stored(compared, "survivors")
-    return stored(survivors.join(of(texts, "b", "text"), "b").join(of(texts, "a", "text"), "a")
+    paired = stored(survivors.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "paired")
+    few = texts.join(paired, "id", "left_semi")
+    return stored(survivors.join(of(few, "b", "text"), "b").join(of(few, "a", "text"), "a")
                   .where(linked("text_a", "text_b")).select("a", "b"), "confirmed")
 
 
@@ -149,8 +151,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     classes = stored(sketches.where("n_shingles > 0").groupBy("digest").agg(F.min("id").alias("class")), "classes")
     unique = stored(sketches.join(classes, (sketches["digest"] == classes["digest"]) & (sketches["id"] == classes["class"]),
                                   "left_semi").dropDuplicates(["id"]), "unique-sketches")
-    texts = rows.join(unique.select("id"), "id", "left_semi")
-    links = _links(unique, texts)
+    links = _links(unique, rows)
     merged = components(links).withColumnRenamed("id", "class")
     groups = stored(classes.join(merged, "class", "left")
                     .select("digest", F.coalesce("component", "class").alias("component_id")), "groups")
