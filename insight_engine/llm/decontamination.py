@@ -32,6 +32,7 @@ BLOCK_ITEMS = 20_000
 
 _FACTORS = np.random.default_rng(11).integers(1, 1 << 32, HASHES, dtype=np.uint32) | np.uint32(1)
 _PREFILTER_BITS = 22
+_SHINGLES_AT_ONCE = 4096
 
 
 def _size_class(n: int) -> int:
@@ -83,10 +84,14 @@ class ItemIndex:
                 keys = self._keys(windows, size_class).ravel()
                 keys = np.unique(keys[self.prefilter[keys & np.uint64((1 << _PREFILTER_BITS) - 1)]])
                 first, last = np.searchsorted(self.keys, keys), np.searchsorted(self.keys, keys, "right")
-                for a, b in zip(first, last):
+                known = last > first
+                for a, b in zip(first[known], last[known]):
                     candidates.update(self.owners[a:b].tolist())
+        if candidates:
+            found = np.sort(found)
         for at in sorted(candidates):
-            shared = int(np.isin(self.sets[at], found).sum())
+            places = np.minimum(np.searchsorted(found, self.sets[at]), len(found) - 1)
+            shared = int((found[places] == self.sets[at]).sum())
             if shared >= self.share * len(self.sets[at]):
                 yield self.ids[at], len(self.sets[at]), shared
 
@@ -98,11 +103,10 @@ def _minima(found: np.ndarray) -> np.ndarray:
 def _block_minima(found: np.ndarray, block: int) -> np.ndarray:
     """Lowest value of each hash in consecutive blocks of shingles."""
     low = (found >> np.uint64(32)).astype(np.uint32)
-    out = np.empty((-(-len(low) // block), HASHES), np.uint32)
-    starts = np.arange(0, len(low), block)
-    for j, factor in enumerate(_FACTORS):
-        out[:, j] = np.minimum.reduceat(low * factor, starts)
-    return out
+    low = np.pad(low, (0, -len(low) % block), "edge").reshape(-1, block)
+    at_once = max(_SHINGLES_AT_ONCE // block, 1)
+    return np.concatenate([(low[at:at + at_once].T[:, :, None] * _FACTORS).min(axis=0)
+                           for at in range(0, len(low), at_once)])
 
 
 def find_contained(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id",
