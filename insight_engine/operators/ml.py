@@ -8,7 +8,6 @@ model coefficients reach the driver.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -63,61 +62,6 @@ def _nearest(cols: Sequence[str], centres: Sequence[Sequence[float]]) -> Column:
     return F.array_min(F.array(*pairs))["i"]
 
 
-def _refine_each(points: DataFrame, cols: Sequence[str], centres: dict[int, list[list[float]]],
-                 rounds: int) -> dict[int, list[list[float]] | None]:
-    """Exact Lloyd steps for several independent sets of centres at once.
-
-    Each set (key → its k centres) moves until no point changes cluster, or
-    becomes None if one of its clusters empties.  A round is two jobs for all
-    sets together: one grouped mean over (set, cluster), whose rows are the
-    points repeated once per set inside the aggregation's own stage, and one
-    count of points whose cluster would change.  Labels are recomputed from
-    the points each round, so the plan does not grow with the rounds.
-    """
-    done: dict[int, list[list[float]] | None] = {}
-    active = dict(centres)
-    for _ in range(rounds):
-        if not active:
-            break
-        keys = sorted(active)
-        per_set = F.explode(F.array(*[F.struct(F.lit(key).alias("_set"), _nearest(cols, active[key]).alias("_c"))
-                                      for key in keys]))
-        rows = (points.select(*cols, per_set.alias("_sc"))
-                .groupBy(F.col("_sc._set").alias("_set"), F.col("_sc._c").alias("_c"))
-                .agg(*[F.avg(c).alias(c) for c in cols]).collect())
-        means: dict[int, dict[int, list[float]]] = {}
-        for r in rows:
-            means.setdefault(int(r["_set"]), {})[int(r["_c"])] = [float(r[c]) for c in cols]
-        moved = {}
-        for key in keys:
-            k, found = len(active[key]), means.get(key, {})
-            if len(found) < k:
-                done[key] = None
-            else:
-                moved[key] = [found[i] for i in range(k)]
-        if not moved:
-            break
-        changes = points.agg(*[F.count_if(_nearest(cols, active[key]) != _nearest(cols, moved[key]))
-                               .alias(f"_x{key}") for key in sorted(moved)]).first()
-        active = {}
-        for key, c in moved.items():
-            if changes[f"_x{key}"] == 0:
-                done[key] = c
-            else:
-                active[key] = c
-    done.update(active)
-    return done
-
-
-def _within_cluster_costs(points: DataFrame, cols: Sequence[str],
-                          centres: dict[int, list[list[float]]]) -> dict[int, float]:
-    """Sum of squared distances to the nearest centre, for every set of centres, in one job."""
-    keys = sorted(centres)
-    nearest_d = {key: F.array_min(F.array(*[_squared_distance(cols, c) for c in centres[key]])) for key in keys}
-    row = points.agg(*[F.sum(nearest_d[key]).alias(f"_w{key}") for key in keys]).first()
-    return {key: float(row[f"_w{key}"] or 0.0) for key in keys}
-
-
 # Rows drawn to seed the starts: enough candidates for k-means++ to spread the
 # initial centres, and a fixed bound on what reaches the driver.
 SEED_SAMPLE_ROWS = 10_000
@@ -155,7 +99,8 @@ def _lloyd_partials(cols: Sequence[str], current: dict[int, np.ndarray], previou
                 labels = dist.argmin(axis=1)
                 a = acc[s]
                 a[0] += np.bincount(labels, minlength=len(c))
-                np.add.at(a[1], labels, x)
+                for i in range(d):
+                    a[1][:, i] += np.bincount(labels, weights=x[:, i], minlength=len(c))
                 a[2] += float(dist[np.arange(len(x)), labels].sum())
                 if s in previous:
                     p = previous[s]
@@ -170,23 +115,22 @@ def _lloyd_partials(cols: Sequence[str], current: dict[int, np.ndarray], previou
     return run
 
 
-def _multi_start_lloyd(points: DataFrame, cols: Sequence[str], starts: dict[int, np.ndarray],
-                       max_rounds: int) -> dict[int, tuple[np.ndarray, float]]:
+def _multi_start_lloyd(points: DataFrame, cols: Sequence[str], starts: dict[int, np.ndarray]
+                       ) -> dict[int, tuple[np.ndarray, float]]:
     """Lloyd's algorithm for many independent starts at once, one Spark job per round.
 
     Every round scans the points once for all still-moving starts; tasks
     reduce their rows to per-cluster partial sums, and a grouped sum merges
     them.  A start stops when no row changes cluster (its centres are then the
-    means of their own members) and is dropped if a cluster empties.  Returns
+    means of their own members) and is dropped if a cluster empties.  Each move
+    lowers its cost, so every start comes to a stop.  Returns
     start → (centres, within-cluster sum of squares at those centres).
     """
     d = len(cols)
     schema = ", ".join(["start int", "cluster int", "n bigint", *[f"s{i} double" for i in range(d)],
                         "sse double", "changed bigint"])
     current, previous, done = dict(starts), {}, {}
-    for _ in range(max_rounds):
-        if not current:
-            break
+    while current:
         merged = (points.mapInPandas(_lloyd_partials(cols, current, previous), schema)
                   .groupBy("start", "cluster")
                   .agg(F.sum("n").alias("n"), *[F.sum(f"s{i}").alias(f"s{i}") for i in range(d)],
@@ -209,14 +153,11 @@ def _multi_start_lloyd(points: DataFrame, cols: Sequence[str], starts: dict[int,
             moved[s] = np.array([[r[f"s{i}"] for i in range(d)] for r in rows]) / counts[:, None]
         previous = {s: current[s] for s in moved}
         current = moved
-    for s, c in current.items():
-        done.setdefault(s, (c, math.inf))
     return done
 
 
 def kmeans_for_each_k(df: DataFrame, cols: Sequence[str], ks: Sequence[int] = range(2, 9), seed: int = 42,
-                      n_init: int = 10, cluster_col: str = "cluster", max_rounds: int = 300,
-                      refine_rounds: int = 100) -> dict[int, tuple[DataFrame, float]]:
+                      n_init: int = 10, cluster_col: str = "cluster") -> dict[int, tuple[DataFrame, float]]:
     """k-means at every k of ``ks``: k → (rows of ``df`` with ``cluster_col``, within-cluster sum of squares).
 
     ``cols`` must hold no NULLs.  For each k, ``n_init`` starts are seeded by
@@ -241,28 +182,15 @@ def kmeans_for_each_k(df: DataFrame, cols: Sequence[str], ks: Sequence[int] = ra
                 if init is not None:
                     sid = len(starts)
                     starts[sid], owner[sid] = init, int(k)
-        finished = _multi_start_lloyd(points, cols, starts, max_rounds)
+        finished = _multi_start_lloyd(points, cols, starts)
         chosen: dict[int, list[list[float]]] = {}
         costs: dict[int, float] = {}
-        unsettled: dict[int, list[list[float]]] = {}
         for k in dict.fromkeys(int(k) for k in ks):
             options = sorted((cost, s) for s, (_, cost) in finished.items() if owner[s] == k)
             if not options:
                 raise ValueError(f"no start gave {k} non-empty clusters")
-            cost, best = options[0]
-            centres = [list(map(float, c)) for c in finished[best][0]]
-            if math.isfinite(cost):
-                chosen[k], costs[k] = centres, cost
-            else:
-                unsettled[k] = centres
-        if unsettled:
-            # Only when every start of a k ran out of rounds: continue it with
-            # exact steps in Spark expressions until no row moves.
-            for k, centres in _refine_each(points, cols, unsettled, refine_rounds).items():
-                if centres is None:
-                    raise ValueError(f"no start gave {k} non-empty clusters")
-                chosen[k] = centres
-            costs.update(_within_cluster_costs(points, cols, {k: chosen[k] for k in unsettled}))
+            costs[k], best = options[0]
+            chosen[k] = [list(map(float, c)) for c in finished[best][0]]
         return {k: (df.withColumn(cluster_col, _nearest(cols, chosen[k])), costs[k]) for k in chosen}
     finally:
         points.unpersist()
@@ -308,22 +236,26 @@ class LeastSquaresFit:
         return expr
 
 
+def _independent(df: DataFrame, features: Sequence[str]) -> bool:
+    """Whether no feature is constant or a linear combination of the others, from their correlations."""
+    d = len(features)
+    spread = df.agg(F.count(F.lit(1)).alias("n"), *[(F.max(f) > F.min(f)).alias(f"v{i}") for i, f in enumerate(features)]).first()
+    if spread["n"] < d + 1 or not all(spread[f"v{i}"] for i in range(d)):
+        return False
+    pairs = [(i, j) for i in range(d) for j in range(i)]
+    matrix = np.eye(d)
+    if pairs:
+        for (i, j), r in zip(pairs, df.agg(*[F.corr(features[i], features[j]) for i, j in pairs]).first()):
+            matrix[i, j] = matrix[j, i] = r
+    return bool(np.linalg.eigvalsh(matrix)[0] > 1e-10)
+
+
 def fit_least_squares(df: DataFrame, features: Sequence[str], label: str) -> LeastSquaresFit:
     """Fit ``label`` on ``features``.  One aggregation pass builds the normal equations."""
-    n_features = len(features)
-    n = df.count()
-    if n < n_features + 1:
+    if not _independent(df, features):
         return LeastSquaresFit(None, None, None, features)
     assembled = VectorAssembler(inputCols=list(features), outputCol="_x").transform(df)
     lr = LinearRegression(featuresCol="_x", labelCol=label, solver="normal", regParam=0.0,
                           elasticNetParam=0.0, fitIntercept=True, standardization=False)
-    try:
-        model = lr.fit(assembled)
-    except Exception as err:
-        if "Singular" in str(err) or "singular" in str(err):
-            return LeastSquaresFit(None, None, None, features)
-        raise
-    coefs = [float(c) for c in model.coefficients]
-    if not all(math.isfinite(c) for c in coefs) or not math.isfinite(model.intercept):
-        return LeastSquaresFit(None, None, None, features)
-    return LeastSquaresFit(float(model.intercept), coefs, float(model.summary.r2), features)
+    model = lr.fit(assembled)
+    return LeastSquaresFit(float(model.intercept), [float(c) for c in model.coefficients], float(model.summary.r2), features)

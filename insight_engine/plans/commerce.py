@@ -283,6 +283,21 @@ def regional_fulfillment(orders: DataFrame, customers: DataFrame, min_count: int
     ).orderBy(F.col("late_pct").desc(), F.col("state").asc_nulls_last())
 
 
+def freight_share_by_state(items: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Freight as a share of item price per customer state, over orders of every status; highest first.
+
+    The share is a ratio of sums, and NULL where the prices sum to 0.
+    """
+    joined = items.select("order_id", "price", "freight_value").join(orders.select("order_id", "customer_id"), "order_id") \
+        .join(customers.select("customer_id", "customer_state"), "customer_id")
+    return joined.groupBy(F.col("customer_state").alias("state")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("items"),
+        F.sum(F.col("price").cast(MONEY_SUM_TYPE)).cast("double").alias("item_revenue"),
+        F.sum(F.col("freight_value").cast(MONEY_SUM_TYPE)).cast("double").alias("freight_total"),
+    ).withColumn("freight_share_pct", F.try_divide(F.lit(100.0) * F.col("freight_total"), F.col("item_revenue"))) \
+        .orderBy(F.col("freight_share_pct").desc_nulls_last(), F.col("state").asc_nulls_last())
+
+
 def repeat_purchase_rate(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Share of persons with more than one delivered order."""
     return cust.repeat_rate(delivered_person_months(orders, customers), "customer_unique_id", "order_id")
@@ -468,6 +483,10 @@ def run_regional_fulfillment(spark: SparkSession, data_dir: str) -> DataFrame:
     return regional_fulfillment(_t(spark, data_dir, "shop_orders"), _t(spark, data_dir, "shop_customers"))
 
 
+def run_freight_share_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return freight_share_by_state(*[_t(spark, data_dir, t) for t in ("order_items", "shop_orders", "shop_customers")])
+
+
 def run_repeat_purchase_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeat_purchase_rate(_t(spark, data_dir, "shop_orders"), _t(spark, data_dir, "shop_customers"))
 

@@ -7,6 +7,15 @@ _PAID = f"SELECT order_id, sum({money('payment_value')}) AS paid FROM order_paym
 _MONTH = "CAST(date_trunc('month', o.order_purchase_timestamp) AS DATE)"
 _DELIVERED = "o.order_status = 'delivered'"
 
+FREIGHT_SHARE_BY_STATE = f"""
+SELECT c.customer_state AS state, count(*)::BIGINT AS items, CAST(sum({money('i.price')}) AS DOUBLE) AS item_revenue,
+       CAST(sum({money('i.freight_value')}) AS DOUBLE) AS freight_total,
+       100.0::DOUBLE * CAST(sum({money('i.freight_value')}) AS DOUBLE)
+       / nullif(CAST(sum({money('i.price')}) AS DOUBLE), 0) AS freight_share_pct
+FROM order_items i JOIN shop_orders o ON i.order_id = o.order_id JOIN shop_customers c ON o.customer_id = c.customer_id
+GROUP BY c.customer_state ORDER BY freight_share_pct DESC NULLS LAST, state
+"""
+
 KPI_SUMMARY = f"""
 WITH j AS (SELECT o.order_id, c.customer_unique_id, p.paid
            FROM shop_orders o JOIN shop_customers c ON o.customer_id = c.customer_id

@@ -114,11 +114,13 @@ def market_reliability(shipments: DataFrame) -> DataFrame:
 
 
 def customer_rfm_inputs(shipments: DataFrame) -> DataFrame:
-    """Per customer: days since last order (to the table's last order), distinct order dates, spend."""
-    per_customer = shipments.withColumn("_date", order_date()).groupBy("customer_id").agg(
+    """Per ordering customer: days since last order (to the table's last order), distinct order dates, spend."""
+    per_customer = shipments.groupBy(F.col("order_customer_id").alias("customer_id"), order_date().alias("_date")).agg(
+        F.sum(F.col("order_item_total").cast(MONEY_SUM_TYPE)).alias("_paid"),
+    ).groupBy("customer_id").agg(
         F.max("_date").alias("_last"),
-        F.count_distinct("_date").alias("frequency"),
-        F.sum(F.col("order_item_total").cast(MONEY_SUM_TYPE)).cast("double").alias("_spend"),
+        F.count("_date").alias("frequency"),
+        F.sum("_paid").cast("double").alias("_spend"),
     )
     # The latest order date of the whole table, taken from the per-customer rows.
     latest = whole_table(per_customer, F.max("_last"))
@@ -206,6 +208,18 @@ def profit_by_department(shipments: DataFrame) -> DataFrame:
               F.col("market").asc_nulls_last())
 
 
+def fraud_share_by_region(shipments: DataFrame) -> DataFrame:
+    """Share of order lines suspected of fraud per order region and payment type, highest first.
+
+    Lines without a payment type form a group of their own.
+    """
+    return shipments.groupBy(F.col("order_region").alias("region"), F.col("type").alias("payment_type")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("total_lines"),
+        F.count_if(F.col("order_status") == "SUSPECTED_FRAUD").cast("bigint").alias("fraud_lines"),
+    ).withColumn("fraud_pct", percent("fraud_lines", "total_lines")).orderBy(
+        F.col("fraud_pct").desc(), F.col("region").asc_nulls_last(), F.col("payment_type").asc_nulls_last())
+
+
 def overall_late_rate(shipments: DataFrame) -> DataFrame:
     """Lines, late lines and late share over the whole table, and the number of shipping modes."""
     measured = shipments.agg(
@@ -270,5 +284,9 @@ def run_profit_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
     return profit_by_department(_s(spark, data_dir))
 
 
+def run_fraud_share_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fraud_share_by_region(_s(spark, data_dir))
+
+
 def run_overall_late_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return overall_late_rate(_s(spark, data_dir))

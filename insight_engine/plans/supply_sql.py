@@ -41,8 +41,8 @@ FROM shipments GROUP BY market ORDER BY on_time_pct DESC, market
 _RFM = f"""
 WITH c AS (SELECT customer_id, max(d) AS last_d, count(DISTINCT d) AS freq,
                   {r(f"CAST(sum({money('order_item_total')}) AS DOUBLE)", 2)} AS monetary
-           FROM (SELECT customer_id, CAST(strptime(order_date_dateorders, '%m/%d/%Y %H:%M') AS DATE) AS d,
-                        order_item_total FROM shipments)
+           FROM (SELECT order_customer_id AS customer_id, order_item_total,
+                        CAST(strptime(order_date_dateorders, '%m/%d/%Y %H:%M') AS DATE) AS d FROM shipments)
            GROUP BY customer_id),
      m AS (SELECT max(last_d) AS mx FROM c),
      s AS (SELECT customer_id, CAST(datediff('day', last_d, mx) AS BIGINT) AS recency_days,
@@ -89,6 +89,13 @@ SELECT count(*)::BIGINT AS total_orders, {LATE}::BIGINT AS late_orders,
 FROM shipments
 """
 
+FRAUD_SHARE_BY_REGION = """
+SELECT order_region AS region, type AS payment_type, count(*)::BIGINT AS total_lines,
+       count(*) FILTER (WHERE order_status = 'SUSPECTED_FRAUD')::BIGINT AS fraud_lines,
+       100.0::DOUBLE * count(*) FILTER (WHERE order_status = 'SUSPECTED_FRAUD') / count(*) AS fraud_pct
+FROM shipments GROUP BY order_region, type ORDER BY fraud_pct DESC, region NULLS LAST, payment_type NULLS LAST
+"""
+
 PROFIT_BY_DEPARTMENT = f"""
 SELECT department_name, market, count(*)::BIGINT AS line_count,
        {r(f"CAST(sum({money('sales')}) AS DOUBLE)", 2)} AS total_sales,

@@ -33,6 +33,9 @@ TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 LATIN_1 = "ISO-8859-1"
 
+# Tables with texts that people wrote, which may hold line breaks.
+FREE_TEXT_TABLES = ("order_reviews", "listings")
+
 
 class MissingColumnsError(ValueError):
     """Raised before anything is written when a required column is absent from the input."""
@@ -48,7 +51,7 @@ class WarehouseNotLoadedError(FileNotFoundError):
 
 def _csv_reader(spark: SparkSession, encoding: str, multiline: bool):
     return (spark.read.option("header", True).option("escape", '"').option("quote", '"')
-            .option("encoding", encoding).option("multiLine", multiline)
+            .option("encoding", encoding).option("multiLine", multiline).option("nullValue", "\u0000")
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .option("timestampNTZFormat", TIMESTAMP_TEXT).option("mode", "FAILFAST"))
 
@@ -58,6 +61,8 @@ def csv_header(spark: SparkSession, path: str, encoding: str = "UTF-8", multilin
     try:
         return _csv_reader(spark, encoding, multiline).csv(path).columns
     except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
         raise MissingSourceError(f"CSV source not found: {path}") from err
 
 
@@ -70,7 +75,9 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, encoding: str =
     matter; a header column missing from ``schema`` stays text.  Names in
     ``required`` must all be in the header, else ``MissingColumnsError``.
     With ``null_tokens``, a field equal to one of them becomes NULL before it
-    is typed; without, only an empty field is NULL.  Text is never trimmed.
+    is typed; without, only an empty field is NULL, and a quoted empty one is
+    an empty text.  Text is never trimmed.  A ``multiline`` file is read by one
+    task, so a large export should come as many files.
     """
     header = csv_header(spark, path, encoding, multiline)
     missing = [c for c in required if c not in header]
@@ -161,7 +168,7 @@ def _load_log(warehouse_dir: str) -> str:
 
 def refresh_warehouse(spark: SparkSession, manifest: Mapping[str, str], warehouse_dir: str,
                       schemas: Mapping[str, str] = TABLE_SCHEMAS, partition_by: Mapping[str, Sequence[str]] = {},
-                      multiline: Sequence[str] = ()) -> DataFrame:
+                      multiline: Sequence[str] = FREE_TEXT_TABLES) -> DataFrame:
     """Full refresh: load every ``table → CSV path`` of ``manifest`` into a new snapshot.
 
     Every source is checked first; a missing one fails the refresh, naming
@@ -212,7 +219,9 @@ def open_warehouse(spark: SparkSession, warehouse_dir: str) -> dict[str, DataFra
         log = spark.read.schema("snapshot_id string, path string, tables array<string>") \
             .json(_load_log(warehouse_dir))
         latest = log.orderBy(F.col("snapshot_id").desc()).limit(1).collect()
-    except AnalysisException:
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
         latest = []
     if not latest:
         raise WarehouseNotLoadedError(

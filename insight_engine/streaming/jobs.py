@@ -52,12 +52,14 @@ def start_orders_ingest(spark: SparkSession, source_dir: str, target: str, quara
                         once: bool = True, max_files: int | None = None) -> StreamingQuery:
     """Ingest arriving order files into ``target`` with one row per ``order_id``.
 
-    Rows without an order id or purchase time go to ``quarantine`` instead.
-    A file delivered again, or a batch replayed after a restart, adds nothing.
+    Rows without an order id or purchase time go to ``quarantine`` instead, once
+    each, with a digest of the row as their key.  A file delivered again, or a
+    batch replayed after a restart, adds nothing to either.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         bad = F.col("order_id").isNull() | F.col("order_purchase_timestamp").isNull()
-        sinks.write_batch(batch.where(bad), quarantine, batch_id)
+        refused = batch.where(bad).withColumn("row_digest", F.sha2(F.to_json(F.struct("*")), 256))
+        sinks.insert_new_keys(refused, batch_id, quarantine, ("row_digest",))
         sinks.insert_new_keys(batch.where(~bad), batch_id, target, ORDER_KEY)
 
     return _start(_file_stream(spark, source_dir, SHOP_ORDERS, max_files), handle, checkpoint, once)
@@ -134,9 +136,13 @@ def start_monthly_revenue(spark: SparkSession, orders_dir: str, payments_dir: st
     matched = orders.join(payments, F.col("o_id") == F.col("order_id")).drop("o_id")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        stamped = batch.withColumn("month", F.date_format("month", "yyyy-MM-dd"))
-        sinks.write_batch(stamped, pairs, batch_id, extra_partitions=("month",))
-        touched = [r["month"] for r in stamped.select("month").distinct().collect()]
+        # Persisted, so that the stream's join runs once for both actions.
+        stamped = batch.withColumn("month", F.date_format("month", "yyyy-MM-dd")).persist()
+        try:
+            sinks.write_batch(stamped, pairs, batch_id, extra_partitions=("month",))
+            touched = [r["month"] for r in stamped.select("month").distinct().collect()]
+        finally:
+            stamped.unpersist()
         if not touched:
             return
         stored = spark.read.parquet(pairs).where(F.col("month").cast("string").isin(touched))

@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 BATCH_COL = "batch_id"
 
+# Spark's error conditions for a folder that does not exist, or holds no data files yet.
+NOTHING_WRITTEN = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
 
 def write_batch(df: DataFrame, path: str, batch_id: int, extra_partitions: Sequence[str] = ()) -> None:
     """Write ``df`` as the ``batch_id`` partition of the table at ``path``, replacing an earlier attempt."""
@@ -30,8 +33,10 @@ def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> D
     try:
         reader = spark.read.schema(schema) if schema else spark.read
         return reader.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as err:
+        if err.getCondition() in NOTHING_WRITTEN:
+            return None
+        raise
 
 
 def insert_new_keys(batch: DataFrame, batch_id: int, target: str, keys: Sequence[str]) -> None:

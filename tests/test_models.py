@@ -172,12 +172,17 @@ def test_valuation_report_lists_the_extreme_residuals(spark, scratch):
     assert spark.read.parquet(f"{scratch}/residuals").count() == len(residuals)
 
 
-def test_kmeans_out_of_rounds_is_finished_by_exact_steps(spark):
-    # One distributed round cannot settle these starts, so the exact Spark-side steps finish them.
+def test_value_regression_of_dependent_features_returns_nulls(spark):
+    players = read_table(spark, data_dir("sf0.01"), "players")
+    row = player_models.value_regression(players.withColumn("potential", F.col("overall"))).first()
+    assert row["r2"] is None and row["coef_overall"] is None and row["coef_age"] is None
+
+
+def test_kmeans_gives_a_fixed_point_for_each_k(spark):
     pts = np.array([[0.0, 0.0], [0.5, 0.2], [0.1, 0.9], [0.1, 0.9], [6.0, 6.0], [6.5, 5.5],
                     [5.8, 6.4], [3.0, 3.1], [12.0, 0.0], [2.0, 2.5], [9.0, 1.0]])
     df = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(pts)], "id int, a double, b double")
-    runs = ml.kmeans_for_each_k(df, ["a", "b"], [2, 3], seed=3, n_init=3, max_rounds=1)
+    runs = ml.kmeans_for_each_k(df, ["a", "b"], [2, 3], seed=3, n_init=3)
     for k, (clustered, cost) in runs.items():
         labels = dict(clustered.select("id", "cluster").collect())
         lab = np.array([labels[i] for i in range(len(pts))])

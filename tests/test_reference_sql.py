@@ -83,6 +83,8 @@ CASES = {
     "profile_numeric_share": (profiles.run_profile_numeric_share, profiles_sql.NUMERIC_SHARE),
     "commerce_review_score_by_delay": (commerce.run_review_score_by_delay, commerce_sql.REVIEW_SCORE_BY_DELAY),
     "supply_profit_by_department": (supply.run_profit_by_department, supply_sql.PROFIT_BY_DEPARTMENT),
+    "supply_fraud_share_by_region": (supply.run_fraud_share_by_region, supply_sql.FRAUD_SHARE_BY_REGION),
+    "commerce_freight_share_by_state": (commerce.run_freight_share_by_state, commerce_sql.FREIGHT_SHARE_BY_STATE),
     "commerce_seller_fulfillment": (commerce.run_seller_fulfillment, commerce_sql.SELLER_FULFILLMENT),
     "catalog_brand_discount_depth": (catalog.run_brand_discount_depth, catalog_sql.BRAND_DISCOUNT_DEPTH),
     "players_value_by_nationality": (players.run_value_by_nationality, players_sql.VALUE_BY_NATIONALITY),
