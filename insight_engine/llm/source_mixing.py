@@ -1,58 +1,74 @@
 """Interleaving sources in proportion to target weights, with proportionate-fair scheduling.
 
 The output is a sequence of slots, each filled with one block of rows from one source.  Block k
-of a source with weight w may not start before slot k / w and must end by slot
-(k + 1) / w.  Serving the ready block with the earliest deadline meets all of these
+of a source with share w of all weights may not start before slot floor(k / w) and must end by slot
+ceil((k + 1) / w).  Serving the ready block with the earliest deadline meets all of these
 windows, so at any slot each source is less than one block away from its exact share.
 
-Weights are rounded to whole slots of a fixed cycle, after which the schedule repeats.  Only
-one cycle is planned, which depends on the weights and not on the data; Spark's
-built-in functions then place every row.
+The windows come from the exact weights in whole-number arithmetic, so no error adds up over a long table.
+Spark's driver plans one slot per block, as each choice depends on those before, and writes the plan piece by
+piece; it holds a few numbers per source.  Spark's built-in functions place every row.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from fractions import Fraction
+from itertools import batched
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from insight_engine.llm.stored_tables import in_order, part_bases
+from insight_engine.llm.stored_tables import in_order, part_bases, stored
+from insight_engine.session import fresh_dir
 
-CYCLE = 1000
 REST = "(rest)"
 """Stream of all rows whose source is null or has no weight of its own."""
 
+PLAN_PIECE = 1 << 18
+"""Blocks of the plan that Spark's driver holds at a time."""
 
-def quotas(weights: Mapping[str, float], cycle: int = CYCLE) -> dict[str, int]:
-    """Slots per cycle for each source: at least one, the rest by largest remainder."""
-    if not 0 < len(weights) <= cycle or min(weights.values()) <= 0:
-        raise ValueError(f"weights must be positive and number 1 to {cycle}")
-    spare, total = cycle - len(weights), sum(weights.values())
-    exact = {s: max(0.0, w / total * cycle - 1) for s, w in weights.items()}
-    scale = spare / (sum(exact.values()) or 1)
-    slots = {s: 1 + int(x * scale) for s, x in exact.items()}
-    by_remainder = sorted(exact, key=lambda s: (int(exact[s] * scale) - exact[s] * scale, s))
-    for s in by_remainder[:cycle - sum(slots.values())]:
-        slots[s] += 1
-    return slots
-
-
-def plan_cycle(slots: Mapping[str, int]) -> list[tuple[str, int, int, int, int]]:
-    """(source, block, release, deadline, slot) of one cycle, earliest deadline first."""
-    cycle = sum(slots.values())
-    coming = sorted((k * cycle // n, -(-(k + 1) * cycle // n), s, k) for s, n in slots.items() for k in range(n))
-    ready: list[tuple[int, str, int, int]] = []
-    plan, at = [], 0
-    for slot in range(cycle):
-        while at < len(coming) and coming[at][0] <= slot:
-            release, deadline, source, block = coming[at]
-            heapq.heappush(ready, (deadline, source, block, release))
-            at += 1
-        deadline, source, block, release = heapq.heappop(ready)
-        plan.append((source, block, release, deadline, slot))
-    return plan
+
+def plan_blocks(streams: Iterable[tuple[int, int, float]], block_rows: int) -> Iterator[tuple[int, int, int, int]]:
+    """(start, release, deadline, slot) of every block, earliest deadline first.
+
+    A stream is given as the number of its first row, its row count and its weight; ``start`` is the number of
+    a block's first row.
+    """
+    streams = [(first, first + rows, Fraction(str(weight))) for first, rows, weight in streams]  # 0.15 is 3 / 20
+    if any(weight <= 0 for *_, weight in streams):
+        raise ValueError("weights must be positive")
+    scale = math.lcm(*{weight.denominator for *_, weight in streams})
+    parts = [int(weight * scale) for *_, weight in streams]
+    total = sum(parts)
+    ready = [(-(-total // part), first, 0, 0, end, part) for (first, end, _), part in zip(streams, parts)]
+    heapq.heapify(ready)
+    coming: list[tuple[int, int, int, int, int, int]] = []
+    slot = 0
+    while ready or coming:
+        if not ready:
+            slot = max(slot, coming[0][0])
+        while coming and coming[0][0] <= slot:
+            release, deadline, start, block, end, part = heapq.heappop(coming)
+            heapq.heappush(ready, (deadline, start, release, block, end, part))
+        deadline, start, release, block, end, part = heapq.heappop(ready)
+        yield start, release, deadline, slot
+        start, block, slot = start + block_rows, block + 1, slot + 1
+        if start < end:
+            heapq.heappush(coming, (block * total // part, -(-(block + 1) * total // part), start, block, end, part))
+
+
+def _stored_plan(spark: SparkSession, blocks: Iterator[tuple[int, int, int, int]]) -> DataFrame:
+    names, path = ("start", "release", "deadline", "slot"), fresh_dir(spark, "mix-plan")
+    schema = ", ".join(f"{name} long" for name in names)
+    spark.createDataFrame([], schema).write.parquet(path)
+    for piece in batched(blocks, PLAN_PIECE):
+        columns = [pa.array(column, pa.int64()) for column in zip(*piece)]
+        spark.createDataFrame(pa.table(columns, list(names))).write.mode("append").parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
 
 def smoothed_weights(docs: DataFrame, source: str, exponent: float = 0.7, streams: int = 200) -> dict[str, float]:
@@ -73,30 +89,22 @@ def interleave(docs: DataFrame, source: str, weights: Mapping[str, float], order
     (all counted in slots) and ``place`` (within the block): sorting by slot and place gives the mix.
     Rows of one source keep ``order``, which should end in a unique key.  Nothing is dropped or repeated:
     when a source runs out its slots stay empty and the others keep their proportions.  A source without a
-    weight and null sources share the stream ``(rest)``.  Columns with the added names are replaced.
+    weight and null sources share the stream ``(rest)``, by default with the smallest weight.  Weights of sources
+    without rows do not count.  Columns with the added names are replaced.
     """
     added = ("stream", "block", "release", "deadline", "slot", "place")
     name = F.col(source).cast("string")
-    own = name.isin(*[s for s in weights if s != REST])
-    if REST not in weights and not docs.where(~F.coalesce(own, F.lit(False))).isEmpty():
-        weights = {**weights, REST: min(weights.values(), default=1.0)}
-    slots = quotas(weights or {REST: 1.0})
-    cycle = sum(slots.values())
-    pattern = F.broadcast(docs.sparkSession.createDataFrame(
-        [(s, slots[s], *rest) for s, *rest in plan_cycle(slots)],
-        "stream string, per_cycle long, turn long, release long, deadline long, slot long"))
-    stream = F.when(own, name).otherwise(REST)
+    stream = F.when(name.isin(*weights), name).otherwise(REST)
     placed = in_order(docs.drop(*[c for c in added if c != source]), [stream, *order], "mix-order", stream=stream)
     parts = part_bases(placed, rows=F.count(F.lit(1))).select("part", "rows_before")
     numbered = placed.join(F.broadcast(parts), "part").withColumn("number", F.col("rows_before") + F.col("place"))
-    firsts = numbered.groupBy("stream").agg(F.min("number").alias("first"))
-    lengths = pattern.select("stream", "per_cycle").distinct()
+    streams = stored(numbered.groupBy("stream").agg(F.min("number").alias("first"), F.count(F.lit(1)).alias("rows")), "mix-streams")
+    least = min(weights.values(), default=1.0)
+    plan = _stored_plan(docs.sparkSession, plan_blocks(
+        [(r["first"], r["rows"], weights.get(r["stream"], least)) for r in streams.collect()], block_rows))
     nth = F.col("number") - F.col("first")
-    turns = (numbered.join(F.broadcast(firsts.join(lengths, "stream")), "stream")
-             .select("row", "stream", F.floor(nth / block_rows).alias("block"), (nth % block_rows).alias("place"),
-                     "per_cycle")
-             .withColumns({"turn": F.col("block") % F.col("per_cycle"),
-                           "past": F.floor(F.col("block") / F.col("per_cycle")) * cycle}))
-    return (turns.join(pattern.drop("per_cycle"), ["stream", "turn"])
-            .select("row.*", "stream", "block", *[(F.col("past") + F.col(c)).alias(c)
-                                                  for c in ("release", "deadline", "slot")], "place"))
+    return (numbered.join(streams, "stream")
+            .select("row", "stream", F.floor(nth / block_rows).alias("block"), (nth % block_rows).alias("place"),
+                    (F.col("number") - nth % block_rows).alias("start"))
+            .join(plan, "start")
+            .select("row.*", "stream", "block", "release", "deadline", "slot", "place"))

@@ -48,17 +48,31 @@ def test_every_source_stays_within_a_block_of_its_share(spark):
     got = sorted(got.collect(), key=lambda r: (r["slot"], r["place"]))
     assert sorted(r["doc_id"] for r in got) == list(range(6000))
     first_end = min(max(r["slot"] for r in got if r["stream"] == s) for s in weights)
-    quota, served = source_mixing.quotas(weights), Counter()
+    served = Counter()
     for r in got:
         assert r["release"] <= r["slot"] < r["deadline"]
         if r["place"] == 0 and r["slot"] <= first_end:
             served[r["stream"]] += 1
-            assert all(abs(served[s] - (r["slot"] + 1) * quota[s] / source_mixing.CYCLE) < 1 for s in served)
+            assert all(abs(served[s] - (r["slot"] + 1) * weights[s]) < 1 for s in served)
     for source in "abc":
         own = [r["doc_id"] for r in got if r["source"] == source]
         assert own == sorted(own)
 
 
+def test_shares_do_not_drift_over_a_long_table(spark):
+    rows = [(i, f"s{i % 57 % 20}" if i % 3 else "large") for i in range(12000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string")
+    weights = {s: n ** 0.7 for s, n in Counter(s for _, s in rows).items()}
+    got = sorted(source_mixing.interleave(docs, "source", weights, [F.col("doc_id")], 1).collect(), key=lambda r: r["slot"])
+    assert len({r["slot"] for r in got}) == len(rows)
+    first_end = min(max(r["slot"] for r in got if r["stream"] == s) for s in weights)
+    assert first_end > 5000
+    served, total = Counter(), sum(weights.values())
+    for r in got[:first_end]:
+        served[r["stream"]] += 1
+        assert all(abs(served[s] - (r["slot"] + 1) * w / total) < 1 for s, w in weights.items())
+
+
 def test_mix_without_weights_or_rows(spark, docs):
     assert source_mixing.interleave(docs, "source", {}, [F.col("doc_id")]).count() == len(odd_documents())
     assert source_mixing.interleave(docs.where("false"), "source", {"s1": 1.0}, [F.col("doc_id")]).count() == 0
