@@ -71,20 +71,18 @@ def _stored_plan(spark: SparkSession, blocks: Iterator[tuple[int, int, int, int]
     return spark.read.schema(schema).parquet(path)
 
 
-def smoothed_weights(docs: DataFrame, source: str, exponent: float = 0.7, streams: int = 200) -> dict[str, float]:
-    """Row counts of the ``streams`` largest sources raised to ``exponent``, which favours small
-    sources; all other rows together get one weight."""
-    counts = docs.groupBy(F.col(source).cast("string").alias("source")).agg(F.count(F.lit(1)).alias("rows"))
-    largest = counts.where("source is not null").orderBy(F.desc("rows"), "source").limit(streams).collect()
-    rest = docs.count() - sum(r["rows"] for r in largest)
-    sizes = {r["source"]: r["rows"] for r in largest} | ({REST: rest} if rest else {})
-    return {stream: float(rows) ** exponent for stream, rows in sizes.items()}
+def smoothed_weights(docs: DataFrame, source: str, exponent: float = 0.7) -> DataFrame:
+    """``source`` and ``weight``: the row count of every source raised to ``exponent``, which favours small
+    sources.  Null sources together get one weight, under ``(rest)``."""
+    name = F.coalesce(F.col(source).cast("string"), F.lit(REST))
+    return docs.groupBy(name.alias("source")).agg(F.pow(F.count(F.lit(1)), F.lit(exponent)).alias("weight"))
 
 
-def interleave(docs: DataFrame, source: str, weights: Mapping[str, float], order: Sequence[Column],
+def interleave(docs: DataFrame, source: str, weights: DataFrame | Mapping[str, float], order: Sequence[Column],
                block_rows: int = 16) -> DataFrame:
     """All rows of ``docs``, each with its position in the mix.
 
+    ``weights`` has one row per source with the columns ``source`` and ``weight``, or maps one to the other.
     Adds ``stream``, ``block`` (number within the stream), ``release``, ``deadline`` and ``slot``
     (all counted in slots) and ``place`` (within the block): sorting by slot and place gives the mix.
     Rows of one source keep ``order``, which should end in a unique key.  Nothing is dropped or repeated:
@@ -93,18 +91,23 @@ def interleave(docs: DataFrame, source: str, weights: Mapping[str, float], order
     without rows do not count.  Columns with the added names are replaced.
     """
     added = ("stream", "block", "release", "deadline", "slot", "place")
-    name = F.col(source).cast("string")
-    stream = F.when(name.isin(*weights), name).otherwise(REST)
-    placed = in_order(docs.drop(*[c for c in added if c != source]), [stream, *order], "mix-order", stream=stream)
+    if isinstance(weights, Mapping):
+        weights = docs.sparkSession.createDataFrame([(s, float(w)) for s, w in weights.items()], "source string, weight double")
+    weights = stored(weights.select("source", "weight"), "mix-weights")
+    known = max(docs.columns, key=len) + "_known"  # longer than any column of the documents
+    named = docs.join(weights.select(F.col("source").alias(known)), F.col(source).cast("string") == F.col(known), "left")
+    stream = F.coalesce(F.col(known), F.lit(REST))
+    placed = in_order(named, [stream, *order], "mix-order", stream=stream)
     parts = part_bases(placed, rows=F.count(F.lit(1))).select("part", "rows_before")
     numbered = placed.join(F.broadcast(parts), "part").withColumn("number", F.col("rows_before") + F.col("place"))
     streams = stored(numbered.groupBy("stream").agg(F.min("number").alias("first"), F.count(F.lit(1)).alias("rows")), "mix-streams")
-    least = min(weights.values(), default=1.0)
+    least = weights.agg(F.min("weight")).first()[0] or 1.0
+    weighted = streams.join(weights.withColumnRenamed("source", "stream"), "stream", "left")
     plan = _stored_plan(docs.sparkSession, plan_blocks(
-        [(r["first"], r["rows"], weights.get(r["stream"], least)) for r in streams.collect()], block_rows))
+        weighted.select("first", "rows", F.coalesce("weight", F.lit(least))).collect(), block_rows))
     nth = F.col("number") - F.col("first")
     return (numbered.join(streams, "stream")
             .select("row", "stream", F.floor(nth / block_rows).alias("block"), (nth % block_rows).alias("place"),
                     (F.col("number") - nth % block_rows).alias("start"))
             .join(plan, "start")
-            .select("row.*", "stream", "block", "release", "deadline", "slot", "place"))
+            .select(*[F.col("row")[c].alias(c) for c in docs.columns if c not in added], "stream", "block", "release", "deadline", "slot", "place"))

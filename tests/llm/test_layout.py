@@ -73,6 +73,15 @@ def test_shares_do_not_drift_over_a_long_table(spark):
         assert all(abs(served[s] - (r["slot"] + 1) * w / total) < 1 for s, w in weights.items())
 
 
+def test_every_source_has_its_own_stream(spark):
+    rows = [(i, f"site{i % 300}" if i % 7 else None) for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string")
+    got = source_mixing.interleave(docs, "source", source_mixing.smoothed_weights(docs, "source"), [F.col("doc_id")], 2).collect()
+    assert sorted((r["doc_id"], r["source"]) for r in got) == sorted(rows, key=lambda r: r[0])
+    assert all(r["stream"] == (r["source"] or source_mixing.REST) and r["release"] <= r["slot"] < r["deadline"] for r in got)
+    assert len({r["stream"] for r in got}) == 301
+
+
 def test_mix_without_weights_or_rows(spark, docs):
     assert source_mixing.interleave(docs, "source", {}, [F.col("doc_id")]).count() == len(odd_documents())
     assert source_mixing.interleave(docs.where("false"), "source", {"s1": 1.0}, [F.col("doc_id")]).count() == 0
