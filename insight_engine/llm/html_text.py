@@ -9,6 +9,7 @@ undecided block, most of them short, the label of the nearest decided neighbour
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -25,9 +26,12 @@ al como con de del el en es la las lo los más no para por que se su un una y
 """.split())
 """Frequent words of English, German, French and Spanish."""
 
-SKIPPED = frozenset("head script style noscript template svg math iframe object canvas select textarea button".split())
+SKIPPED = frozenset("head title script style noscript template svg math iframe object canvas select textarea button".split())
 """Elements whose content is never text of the page."""
 
+HEAD = frozenset("head title base link meta script style noscript template".split())
+"""Elements that may stand in a page's head.  Any other one ends it, as the closing tag is optional."""
+
 ASIDE = frozenset("nav header footer aside form menu dialog".split())
 MAIN = frozenset("article main".split())
 BLOCKS = ASIDE | MAIN | frozenset("""
@@ -41,6 +45,9 @@ ASIDE_NAME = re.compile(
     r"widget|masthead|toolbar|alert|disclaimer|complementary|contentinfo|search)(?:$|[\s_-])", re.I)
 """Class names, ids and roles that mark an element as something beside the main text."""
 
+OTHER_TEXTS = re.compile(r"comment|disqus|replies|respond|related|(?:^|[\s_-])ads?(?:$|[\s_-])|advert|promo|sponsor|sidebar", re.I)
+"""Names of parts that may hold articles of their own beside the page's."""
+
 LONG_CHARS = 70
 MIN_STOP_SHARE = 0.15
 MAX_LINK_SHARE = 0.5
@@ -51,42 +58,76 @@ class Block:
     pieces: list[str] = field(default_factory=list)
     link_chars: int = 0
     aside: bool = False
+    wrappers: tuple[int, ...] = ()
     in_main: bool = False
     text: str = ""
     main: bool | None = None
 
 
+@dataclass
+class Open:
+    """An open element, with what it and those around it say of its content."""
+    tag: str = ""
+    skipped: bool = False
+    aside: bool = False
+    wrappers: tuple[int, ...] = ()
+    main: bool = False
+
+
 class _Blocks(HTMLParser):
-    """Collects the text blocks of one page, with what is known of the elements around each."""
+    """Collects the text blocks of one page, with what is known of the elements around each.
+
+    Forms and elements with the name of an aside are numbered wrappers.  One around the page's article is mere
+    layout, such as ``has-sidebar``, and marks nothing as aside.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks = [Block()]
-        self.open: list[tuple[str, bool, bool, bool]] = []  # tag, skipped, aside, main
+        self.open: list[Open] = []
         self.links = 0
+        self.wrappers: list[tuple[bool, bool]] = []  # is a form, may hold other articles
+        self.layout: set[int] = set()
+        self.articles = 0
 
     def _start_block(self) -> None:
-        _, _, aside, main = self.open[-1] if self.open else ("", False, False, False)
+        around = self.open[-1] if self.open else Open()
         if self.blocks[-1].pieces:
             self.blocks.append(Block())
-        self.blocks[-1].aside, self.blocks[-1].in_main = aside, main
+        self.blocks[-1].aside, self.blocks[-1].wrappers, self.blocks[-1].in_main = around.aside, around.wrappers, around.main
+
+    def _leave_head(self, tag: str = "") -> None:
+        if tag == "body" and [e.tag for e in self.open[-2:]] == ["head", "noscript"]:
+            self.open.pop()
+        if self.open and self.open[-1].tag == "head" and tag not in HEAD:
+            self.open.pop()
+
+    def _wrappers(self, tag: str, attrs: list[tuple[str, str | None]], around: tuple[int, ...]) -> tuple[int, ...]:
+        names = [v for k, v in attrs if v and k in ("class", "id", "role") and ASIDE_NAME.search(v)]
+        if tag == "form" or names and tag not in ("body", "html"):
+            around = (*around, len(self.wrappers))
+            self.wrappers.append((tag == "form", any(OTHER_TEXTS.search(v) for v in names)))
+        if tag in MAIN:
+            self.layout.update(w for w in around if tag == "main" or not self.articles or not self.wrappers[w][1])
+            self.articles += tag == "article"
+        return around
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self._leave_head(tag)
         if tag == "a":
             self.links = 1
         elif tag == "br":
             self.blocks[-1].pieces.append(" ")
         elif tag in BLOCKS or tag in SKIPPED:
-            if tag == "p" and self.open and self.open[-1][0] == "p":
+            if tag == "p" and self.open and self.open[-1].tag == "p":
                 self.open.pop()
-            _, skipped, aside, main = self.open[-1] if self.open else ("", False, False, False)
-            named = any(v and k in ("class", "id", "role") and ASIDE_NAME.search(v) for k, v in attrs)
+            around = self.open[-1] if self.open else Open()
             hidden = any(k == "hidden" for k, _ in attrs)
-            in_article = tag == "header" and main
+            in_article = tag == "header" and around.main
             if tag != "hr":
-                self.open.append((tag, skipped or hidden or tag in SKIPPED,
-                                  aside or (tag in ASIDE and not in_article) or (named and tag not in ("body", "html")),
-                                  main or tag in MAIN))
+                self.open.append(Open(tag, around.skipped or hidden or tag in SKIPPED,
+                                      around.aside or (tag in ASIDE and tag != "form" and not in_article),
+                                      self._wrappers(tag, attrs, around.wrappers), around.main or tag in MAIN))
             if tag in BLOCKS:
                 self._start_block()
 
@@ -100,18 +141,35 @@ class _Blocks(HTMLParser):
             self.links = 0
         elif tag in BLOCKS or tag in SKIPPED:
             for at in range(len(self.open) - 1, -1, -1):
-                if self.open[at][0] == tag:
+                if self.open[at].tag == tag:
                     del self.open[at:]
                     break
             if tag in BLOCKS:
                 self._start_block()
 
     def handle_data(self, data: str) -> None:
-        if not (self.open and self.open[-1][1]):
+        if data.strip():
+            self._leave_head()
+        if not (self.open and self.open[-1].skipped):
             self.blocks[-1].pieces.append(data)
             self.blocks[-1].link_chars += self.links * len(data.strip())
 
 
+def _lift_wrapper(blocks: list[Block], parser: _Blocks) -> None:
+    """On a page without an article element, a wrapper with more text than all that is outside of asides is layout
+    if it is a form or holds asides itself."""
+    sizes, holds = Counter(), set()
+    for block in blocks:
+        outer = block.wrappers[0] if block.wrappers else None
+        if outer is not None and (block.aside or len(block.wrappers) > 1):
+            holds.add(outer)
+        elif not block.aside:
+            sizes[outer] += len(block.text)
+    for wrapper, size in sizes.items():
+        if wrapper is not None and size > sizes.get(None, 0) and (parser.wrappers[wrapper][0] or wrapper in holds):
+            parser.layout.add(wrapper)
+
+
 def _judge_alone(block: Block) -> bool | None:
     if block.aside or block.link_chars > MAX_LINK_SHARE * len(block.text):
         return False
@@ -149,12 +207,14 @@ def main_text(html: str | None) -> str:
     parser = _Blocks()
     parser.feed(html or "")
     parser.close()
-    blocks = []
     for block in parser.blocks:
         block.text = " ".join("".join(block.pieces).split())
-        if block.text:
-            block.main = _judge_alone(block)
-            blocks.append(block)
+    blocks = [b for b in parser.blocks if b.text]
+    if not any(b.in_main for b in blocks):
+        _lift_wrapper(blocks, parser)
+    for block in blocks:
+        block.aside = block.aside or not parser.layout.issuperset(block.wrappers)
+        block.main = _judge_alone(block)
     return "\n".join(b.text for b, main in zip(blocks, _judge_by_neighbours(blocks)) if main)
 
 

@@ -146,6 +146,13 @@ LONG = "The words of this paragraph are long enough to be judged on their own, a
      f"Head\n{LONG}\nShort & sweet."),
     (f"<body><ul class=menu><li>One</ul><div><h2>Head</h2><p>{LONG}</p><p>End</p></div><aside>{LONG}</aside>", f"Head\n{LONG}\nEnd"),
     (f"<article><p>{LONG}</p><p><a href=1>One link</a> <a href=2>Another link</a></p><form>{LONG}</form></article>", LONG),
+    (f"<head><title>t</title><meta name=x><body><article><p>{LONG}</article>", LONG),
+    (f"<head><title>t</title><style>p {{}}</style><article><p>{LONG}</article>", LONG),
+    (f"<div class='layout has-sidebar'><article><h1>Head</h1><p>{LONG}</article><div class=sidebar>{LONG}</div></div>", f"Head\n{LONG}"),
+    (f"<div class=nav-open><main><p>{LONG}</main></div><footer>{LONG}</footer>", LONG),
+    (f"<form><nav>{LONG}</nav><article><p>{LONG}</article></form>", LONG),
+    (f"<form><nav>{LONG}</nav><div><p>{LONG}</div></form>", LONG),
+    (f"<main><article><p>{LONG}</article><div id=comments><article><p>{LONG}</article></div></main>", LONG),
 ])
 def test_main_text(html, want):
     assert html_text.main_text(html) == want
