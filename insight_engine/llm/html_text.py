@@ -48,6 +48,9 @@ ASIDE_NAME = re.compile(
 OTHER_TEXTS = re.compile(r"comment|disqus|replies|respond|related|(?:^|[\s_-])ads?(?:$|[\s_-])|advert|promo|sponsor|sidebar", re.I)
 """Names of parts that may hold articles of their own beside the page's."""
 
+UNFINISHED = re.compile(r"</?[a-zA-Z][^>]*")
+"""A tag cut off by the end of the page, which is no text."""
+
 LONG_CHARS = 70
 MIN_STOP_SHARE = 0.15
 MAX_LINK_SHARE = 0.5
@@ -182,7 +185,10 @@ def _judge_alone(block: Block) -> bool | None:
 
 def _judge_by_neighbours(blocks: list[Block]) -> list[bool]:
     """Undecided blocks take the label of the nearest decided block in the same part of the page; between two
-    equally near, main text wins.  Without one, they are main text inside an article only."""
+    equally near, main text wins.  In a part without decided main text, as in short pages and languages without
+    stop words here, they are main text inside an article, and outside if no article has text."""
+    in_article = any(b.main for b in blocks if b.in_main)
+    anywhere = any(b.main or (b.in_main and b.main is None) for b in blocks)
     labels = []
     for part in (True, False):
         decided = [i for i, b in enumerate(blocks) if b.main is not None and b.in_main == part and not b.aside]
@@ -196,6 +202,9 @@ def _judge_by_neighbours(blocks: list[Block]) -> list[bool]:
         labels.append((before, after))
     result = []
     for i, block in enumerate(blocks):
+        if block.main is None and not (in_article if block.in_main else anywhere):
+            result.append(True)
+            continue
         before, after = labels[0 if block.in_main else 1]
         near = sorted((abs(i - j), not blocks[j].main) for j in (before[i], after[i]) if j is not None)
         result.append(block.main if block.main is not None else not near[0][1] if near else block.in_main)
@@ -204,8 +213,9 @@ def _judge_by_neighbours(blocks: list[Block]) -> list[bool]:
 
 def main_text(html: str | None) -> str:
     """The main text, one block to a line, white space inside blocks reduced to single spaces."""
-    parser = _Blocks()
-    parser.feed(html or "")
+    parser, html = _Blocks(), html or ""
+    last = html.rfind("<")
+    parser.feed(html[:last] if UNFINISHED.fullmatch(html, max(last, 0)) else html)
     parser.close()
     for block in parser.blocks:
         block.text = " ".join("".join(block.pieces).split())

@@ -138,6 +138,8 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, docs, tokenizer):
 
 LONG = "The words of this paragraph are long enough to be judged on their own, and it is in the article for the reader."
 
+RUSSIAN = "Весной река поднимается так высоко, что луга за деревней на несколько недель превращаются в озеро."
+
 
 @pytest.mark.parametrize("html, want", [
     (None, ""), ("", ""), ("<p", ""), ("<nav><a href=x>Home</a></nav><footer>me</footer>", ""),
@@ -152,6 +154,9 @@ LONG = "The words of this paragraph are long enough to be judged on their own, a
     (f"<div class=nav-open><main><p>{LONG}</main></div><footer>{LONG}</footer>", LONG),
     (f"<form><nav>{LONG}</nav><article><p>{LONG}</article></form>", LONG),
     (f"<form><nav>{LONG}</nav><div><p>{LONG}</div></form>", LONG),
+    (f"<title>t</title><nav>Меню</nav><p><a href=1>Ссылка на раздел</a></p><h1>Река</h1><p>{RUSSIAN}</p><footer>Подвал</footer>", f"Река\n{RUSSIAN}"),
+    (f"<article><p><a href=1>Ссылка</a></p><p>{RUSSIAN}</p></article><p>Внизу</p>", RUSSIAN),
+    ("<ul class=menu><li>One</ul><h1>Opening hours</h1><p>Monday to Friday</p><p>9 to 5</p>", "Opening hours\nMonday to Friday\n9 to 5"),
     (f"<main><article><p>{LONG}</article><div id=comments><article><p>{LONG}</article></div></main>", LONG),
 ])
 def test_main_text(html, want):
