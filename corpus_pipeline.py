@@ -6,7 +6,7 @@ tables.  All but the last return the columns of the documents.
 1. quality        drops documents that the certified quality rules reject
 2. deduplicate    keeps one document of each group of near duplicates
 3. decontaminate  drops documents that contain a benchmark item
-4. mix            puts documents into an order in which sources alternate by their target weights
+4. mix            puts documents into an order in which sources alternate in proportion to their sizes
 5. shard          cuts that order into shards of nearly equal size
 """
 
@@ -41,8 +41,10 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents in mixed order: part files and their rows follow the mix."""
-    weights = source_mixing.smoothed_weights(docs, "source")
+    """All documents in mixed order: part files and their rows follow the mix.
+
+    Weights are row counts, so that all sources last to the end and every shard is mixed."""
+    weights = source_mixing.smoothed_weights(docs, "source", exponent=1.0)
     mixed = source_mixing.interleave(docs, "source", weights, [F.xxhash64("doc_id"), F.col("doc_id")])
     return mixed.repartitionByRange("slot", "place").sortWithinPartitions("slot", "place").select(docs.columns)
 

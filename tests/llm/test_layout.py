@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from insight_engine.llm import html_text, sharding, source_mixing, token_files, web_archive
 from tests.llm.plain import SCHEMA, odd_documents
 
@@ -82,6 +83,14 @@ def test_every_source_has_its_own_stream(spark):
     assert len({r["stream"] for r in got}) == 301
 
 
+def test_pipeline_mixes_sources_to_the_end(spark):
+    rows = [(i, f"s{i % 57 % 20}" if i % 3 else "large") for i in range(9600)]
+    mixed = [r["source"] for r in corpus_pipeline.mix(spark, spark.createDataFrame(rows, "doc_id long, source string"), "").collect()]
+    assert Counter(mixed) == Counter(s for _, s in rows)
+    for at in range(0, 9600, 600):
+        assert 0.25 < mixed[at:at + 600].count("large") / 600 < 0.42
+
+
 def test_mix_without_weights_or_rows(spark, docs):
     assert source_mixing.interleave(docs, "source", {}, [F.col("doc_id")]).count() == len(odd_documents())
     assert source_mixing.interleave(docs.where("false"), "source", {"s1": 1.0}, [F.col("doc_id")]).count() == 0
