@@ -8,13 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from insight_engine.llm import (
-    decontamination, html_text, language_id, near_duplicates, quality_rules, sharding, source_mixing, token_files,
-    toxicity, web_archive,
+    decontamination, embedding_whitening, html_text, language_id, language_model, near_duplicates, quality_rules, sharding,
+    source_mixing, token_files, toxicity, web_archive,
 )
+from insight_engine.llm.stored_tables import stored
 from insight_engine.sources.tables import read_table
 
 END_OF_TEXT = 2
 TOXIC_SCORE = 0.7
+COMPONENTS = 4
 
 
 def _fold(key: str, folds: int) -> Column:
@@ -96,3 +98,35 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     return (html_text.extract_main_text(read_table(spark, data_dir, "pages"), "html", page_id=F.col("page_id"), url=F.col("url"))
             .withColumn("n_chars", F.char_length("text").cast("long")))
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is under models of the corpus.  One fold in seven is held out from learning."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _fold("doc_id", 7) == 2
+    learned = docs.where(~held_out)
+    return (language_model.score_texts(docs, "text", language_model.fit_language_model(learned, "text"),
+                                       language_model.count_words(learned, "text"), doc_id=F.col("doc_id"), held_out=held_out)
+            .select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leading whitened coordinates of every embedding, one row each.
+
+    Entries are taken in steps of 1/256.  Components are fitted on distinct vectors, so copies carry no extra weight.
+    ``deviation`` is the exact squared distance from the mean, times the squared number of fitted vectors; null beyond 64 bits.
+    """
+    finite = F.forall("embedding", lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf")))
+    steps = F.transform("embedding", lambda c: F.floor(c.cast("double") * 256))
+    vectors = stored(read_table(spark, data_dir, "embeddings").where(F.col("embedding").isNotNull() & finite)
+                     .select("vec_id", steps.alias("steps")), "embedding-steps")
+    distinct = stored(vectors.select("steps").distinct(), "distinct-embeddings")
+    model = embedding_whitening.fit_whitening(distinct, "steps", COMPONENTS)
+    error = embedding_whitening.identity_error(distinct, model, "steps")
+    sums = F.array(*[F.lit(int(s)) for s in model.sums]).cast("array<long>")
+    exact = F.aggregate(F.zip_with("steps", sums, lambda x, s: (x * model.rows - s).cast("decimal(19,0)")), F.lit(0).cast("decimal(38,0)"),
+                        lambda total, d: (total + d * d).cast("decimal(38,0)"))
+    shares = F.array(*[F.lit(float(v / model.total_variance)) for v in model.variances]).cast("array<double>")
+    white = embedding_whitening.whiten(vectors, model, "steps", vec_id=F.col("vec_id"), deviation=exact.try_cast("long"))
+    return (white.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+            .select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.rows).cast("long").alias("n"), "deviation",
+                    "whitened", shares[F.col("place")].alias("explained"), F.lit(error).alias("identity_error")))

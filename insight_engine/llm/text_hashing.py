@@ -27,6 +27,14 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def running_hash(codes: np.ndarray) -> np.ndarray:
+    """Running hash of a sequence of whole numbers, from which ``span_hashes`` takes the hash of any stretch."""
+    running = np.zeros(len(codes) + 1, np.uint64)
+    if len(codes):
+        np.cumsum(mixed(codes.astype(np.uint64) + np.uint64(1)) * _power(_BASE, len(codes)), out=running[1:])
+    return running
+
+
 def word_spans(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Running hash of the lower-cased text with single spaces, and where its words start and end.
 
