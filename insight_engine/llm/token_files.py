@@ -29,7 +29,9 @@ from insight_engine.session import fresh_dir
 MANIFEST = "part long, file string, width int, docs long, tokens long"
 
 _WORD_GAP = re.compile(r"(?<=\S) (?=\S)")
-_KNOWN_PIECES = 600_000
+_KNOWN_PIECES = 800_000
+"""Pieces that an encoder remembers before it forgets those that did not recur since the last time."""
+
 _SPACE = "\u0120"
 """How byte-level vocabularies write a leading space."""
 
@@ -45,7 +47,8 @@ class Encoder:
     """Ids of whole texts, as the tokenizer gives them.
 
     A byte-level tokenizer never joins a character with a single space after it, so a text may be cut before
-    such spaces.  Most pieces recur.  Each is encoded once and remembered, until the memory for that is full.
+    such spaces.  Most pieces recur, so their ids are remembered.  When the
+    memory is full, pieces that have not recurred for long are forgotten.
     """
 
     def __init__(self, path: str):
@@ -60,6 +63,7 @@ class Encoder:
         self.opens_with_space = np.zeros(max(ids.values()) + 1, bool)
         self.opens_with_space[[i for token, i in ids.items() if token.startswith(_SPACE)]] = True
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, f"<u{self.width}")
@@ -88,11 +92,14 @@ class Encoder:
         firsts = self._encode([p.pop(0) for p in pieces])
         found = [list(map(self.known.get, p)) for p in pieces]
         partly = [(p, f) for p, f in zip(pieces, found) if None in f]
-        new = self._encode_after_space(list({x for p, f in partly for x, ids in zip(p, f) if ids is None}))
+        missing = {x for p, f in partly for x, ids in zip(p, f) if ids is None}
+        new = {x: self.older[x] for x in missing if x in self.older}
+        new.update(self._encode_after_space([x for x in missing if x not in new]))
         for p, f in partly:
             f[:] = [new[x] if ids is None else ids for x, ids in zip(p, f)]
-        if len(self.known) < _KNOWN_PIECES:
-            self.known.update(new)
+        self.known.update(new)
+        if len(self.known) >= _KNOWN_PIECES:
+            self.known, self.older = {}, self.known
         return [first.tobytes() + b"".join(rest) for first, rest in zip(firsts, found)]
 
 
