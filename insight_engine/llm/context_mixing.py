@@ -11,6 +11,7 @@ from __future__ import annotations
 import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -93,21 +94,42 @@ class Mixer:
         self.weights = np.full((CONTEXTS, GATES), 0.3, np.float32)
         self.refined = np.tile(np.linspace(-LIMIT, LIMIT, 2 * STEPS + 1, dtype=np.float32), (GATES * 256, 1))
 
+    @staticmethod
+    def _log_odds(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+        return np.log((ones + np.float32(PRIOR)) / (zeros + np.float32(PRIOR)))
+
+    @staticmethod
+    def _level(total: np.ndarray) -> np.ndarray:
+        """How well a context is known: 0 for one that was seen less than twice, up to 3."""
+        return (total >= 2).astype(np.uint8) + (total >= 8) + (total >= 64)
+
+    @cached_property
+    def _fixed(self) -> tuple[np.ndarray, np.ndarray]:
+        """Log-odds and level of every slot."""
+        odds, level = np.empty(SLOTS, np.float32), np.empty(SLOTS, np.uint8)
+        for start in range(0, SLOTS, 1 << SLOT_BITS):
+            part = slice(start, start + (1 << SLOT_BITS))
+            zeros, ones = self.seen[:, part].astype(np.float32)
+            odds[part], level[part] = self._log_odds(zeros, ones), self._level(zeros + ones)
+        return odds, level
+
     def _inputs(self, slots: list[np.ndarray], own: np.ndarray | None = None) -> tuple[list[np.ndarray], np.ndarray]:
         """Log-odds by context length, and the gate.  ``own`` bits are taken off the counts first, once each."""
-        inputs, known, longest = [], np.zeros(len(slots[0]), np.int64), np.zeros(len(slots[0]), np.float32)
+        inputs, known, longest = [], np.zeros(len(slots[0]), np.uint8), np.zeros(len(slots[0]), np.uint8)
         for at in slots:
-            zeros, ones = self.seen[0][at].astype(np.float32), self.seen[1][at].astype(np.float32)
-            if own is not None:
-                zeros, ones = np.maximum(zeros - (own == 0), 0), np.maximum(ones - (own == 1), 0)
-            total = zeros + ones
-            known += total >= 2
-            longest = np.where(total >= 2, total, longest)
-            inputs.append(np.log((ones + np.float32(PRIOR)) / (zeros + np.float32(PRIOR))))
-        return inputs, np.maximum(known - 1, 0) * 3 + (longest >= 8) + (longest >= 64)
+            if own is None:
+                odds, level = (table[at] for table in self._fixed)
+            else:
+                zeros = np.maximum(self.seen[0][at].astype(np.float32) - (own == 0), 0)
+                ones = np.maximum(self.seen[1][at].astype(np.float32) - (own == 1), 0)
+                odds, level = self._log_odds(zeros, ones), self._level(zeros + ones)
+            known += level > 0
+            longest = np.where(level > 0, level, longest)
+            inputs.append(odds)
+        return inputs, np.maximum(known.astype(np.int64) - 1, 0) * 3 + np.maximum(longest, 1) - 1
 
     def _mix(self, inputs: list[np.ndarray], gate: np.ndarray) -> np.ndarray:
-        return np.clip(sum(weights[gate] * x for weights, x in zip(self.weights, inputs)), -LIMIT, LIMIT)
+        return np.clip(sum(weights.take(gate) * x for weights, x in zip(self.weights, inputs)), -LIMIT, LIMIT)
 
     @staticmethod
     def _cell(x: np.ndarray, gate: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
