@@ -2,7 +2,7 @@
 starts, cluster profiles and least-squares regression.
 
 Rows never leave the executors.  Only moments, cluster centres and per-cluster
-sums (starts × k × features numbers), a bounded sample for seeding k-means and
+sums (starts × k × features numbers), a few hundred candidates for starting centres and
 model coefficients reach the driver.
 """
 
@@ -62,36 +62,87 @@ def _nearest(cols: Sequence[str], centres: Sequence[Sequence[float]]) -> Column:
     return F.array_min(F.array(*pairs))["i"]
 
 
-# Rows drawn to seed the starts: enough candidates for k-means++ to spread the
-# initial centres, and a fixed bound on what reaches the driver.
-SEED_SAMPLE_ROWS = 10_000
+# Rounds in which candidates for starting centres are drawn, and how many each round draws on average.
+SEED_ROUNDS, SEED_DRAWS = 5, 80
 
 
-def _kmeans_pp(sample: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray | None:
-    """k initial centres chosen from ``sample`` by k-means++ (distance-squared weighting)."""
-    if len(sample) < k:
+def _gaps(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row: its squared distance to the nearest centre, and which that is."""
+    apart, nearest = np.empty(len(x)), np.empty(len(x), np.int64)
+    for start in range(0, len(x), 1000):
+        d2 = ((x[start:start + 1000, None] - centres) ** 2).sum(axis=2)
+        nearest[start:start + 1000] = d2.argmin(axis=1)
+        apart[start:start + 1000] = d2.min(axis=1)
+    return apart, nearest
+
+
+def _seed_candidates(points: DataFrame, cols: Sequence[str], seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Candidates for starting centres, and how many rows are nearest to each (k-means||).
+
+    Every round looks at all rows and draws each with a chance in proportion to its squared distance from the candidates so
+    far.  So a small group far from the others is drawn from early, however many rows there are.
+    """
+    found = np.array([list(r) for r in points.select(*cols).limit(1).collect()], dtype=float).reshape(-1, len(cols))
+    if not len(found):
+        return found, np.zeros(0)
+    numbers = ", ".join(f"x{i} double" for i in range(len(cols)))
+
+    def weigh(batches):
+        for pdf in batches:
+            apart, nearest = _gaps(pdf.to_numpy(dtype=float), found)
+            yield pd.DataFrame({"centre": range(len(found)), "n": np.bincount(nearest, minlength=len(found)),
+                                "cost": np.bincount(nearest, apart, len(found))})
+
+    def weights() -> pd.DataFrame:
+        rows = (points.select(*cols).mapInPandas(weigh, "centre long, n long, cost double").groupBy("centre")
+                .agg(F.sum("n").alias("n"), F.sum("cost").alias("cost")).orderBy("centre").collect())
+        return pd.DataFrame([tuple(r) for r in rows], columns=["centre", "n", "cost"])
+
+    for i in range(SEED_ROUNDS):
+        total = weights()["cost"].sum()
+        if total <= 0:
+            break
+
+        def draw(batches):
+            for pdf in batches:
+                x = pdf[list(cols)].to_numpy(dtype=float)
+                chosen = x[pdf["chance"].to_numpy() * total < SEED_DRAWS * _gaps(x, found)[0]]
+                yield pd.DataFrame(chosen, columns=[f"x{j}" for j in range(len(cols))])
+
+        drawn = points.select(*cols, F.rand(seed + i).alias("chance")).mapInPandas(draw, numbers).distinct().collect()
+        found = np.vstack([found, np.array([list(r) for r in drawn], dtype=float).reshape(-1, len(cols))])
+    found = np.unique(found, axis=0)
+    return found, weights()["n"].to_numpy(dtype=float)
+
+
+def _kmeans_pp(candidates: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray | None:
+    """k initial centres chosen from weighted candidates by k-means++ (distance-squared weighting)."""
+    if len(candidates) < k:
         return None
-    centres = [sample[rng.integers(len(sample))]]
-    d2 = ((sample - centres[0]) ** 2).sum(axis=1)
+    centres = [candidates[rng.choice(len(candidates), p=weights / weights.sum())]]
+    d2 = ((candidates - centres[0]) ** 2).sum(axis=1)
     for _ in range(1, k):
-        total = d2.sum()
+        total = (weights * d2).sum()
         if total <= 0:
             return None
-        pick = sample[rng.choice(len(sample), p=d2 / total)]
+        pick = candidates[rng.choice(len(candidates), p=weights * d2 / total)]
         centres.append(pick)
-        d2 = np.minimum(d2, ((sample - pick) ** 2).sum(axis=1))
+        d2 = np.minimum(d2, ((candidates - pick) ** 2).sum(axis=1))
     return np.array(centres, dtype=float)
 
 
-def _lloyd_partials(cols: Sequence[str], current: dict[int, np.ndarray], previous: dict[int, np.ndarray]):
+# Centres that move by less than this, relative to the largest coordinate, differ only by rounding.
+SETTLED = 1e-12
+
+
+def _lloyd_partials(cols: Sequence[str], current: dict[int, np.ndarray]):
     """A ``mapInPandas`` function: per start, per-cluster counts and coordinate sums under
-    ``current`` centres, the squared distance to them, and how many rows are labelled
-    differently under ``previous`` ones.  Each task returns starts × k rows, however
-    many points it reads."""
+    ``current`` centres, and the squared distance to them.  Each task returns starts × k
+    rows, however many points it reads."""
     d = len(cols)
 
     def run(batches):
-        acc = {s: [np.zeros(len(c)), np.zeros((len(c), d)), 0.0, 0] for s, c in current.items()}
+        acc = {s: [np.zeros(len(c)), np.zeros((len(c), d)), 0.0] for s, c in current.items()}
         for pdf in batches:
             x = pdf[list(cols)].to_numpy(dtype=float)
             for s, c in current.items():
@@ -102,15 +153,9 @@ def _lloyd_partials(cols: Sequence[str], current: dict[int, np.ndarray], previou
                 for i in range(d):
                     a[1][:, i] += np.bincount(labels, weights=x[:, i], minlength=len(c))
                 a[2] += float(dist[np.arange(len(x)), labels].sum())
-                if s in previous:
-                    p = previous[s]
-                    before = ((x[:, None, :] - p[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
-                    a[3] += int((before != labels).sum())
-                else:
-                    a[3] += len(x)
-        rows = [(s, j, int(a[0][j]), *map(float, a[1][j]), a[2] if j == 0 else 0.0, a[3] if j == 0 else 0)
+        rows = [(s, j, int(a[0][j]), *map(float, a[1][j]), a[2] if j == 0 else 0.0)
                 for s, a in acc.items() for j in range(len(current[s]))]
-        yield pd.DataFrame(rows, columns=["start", "cluster", "n", *[f"s{i}" for i in range(d)], "sse", "changed"])
+        yield pd.DataFrame(rows, columns=["start", "cluster", "n", *[f"s{i}" for i in range(d)], "sse"])
 
     return run
 
@@ -121,20 +166,19 @@ def _multi_start_lloyd(points: DataFrame, cols: Sequence[str], starts: dict[int,
 
     Every round scans the points once for all still-moving starts; tasks
     reduce their rows to per-cluster partial sums, and a grouped sum merges
-    them.  A start stops when no row changes cluster (its centres are then the
-    means of their own members) and is dropped if a cluster empties.  Each move
-    lowers its cost, so every start comes to a stop.  Returns
+    them.  A start stops when its centres are the means of their own members
+    and is dropped if a cluster empties.  Each move lowers its cost, so every
+    start comes to a stop.  Returns
     start → (centres, within-cluster sum of squares at those centres).
     """
     d = len(cols)
-    schema = ", ".join(["start int", "cluster int", "n bigint", *[f"s{i} double" for i in range(d)],
-                        "sse double", "changed bigint"])
-    current, previous, done = dict(starts), {}, {}
+    schema = ", ".join(["start int", "cluster int", "n bigint", *[f"s{i} double" for i in range(d)], "sse double"])
+    current, done = dict(starts), {}
     while current:
-        merged = (points.mapInPandas(_lloyd_partials(cols, current, previous), schema)
+        merged = (points.mapInPandas(_lloyd_partials(cols, current), schema)
                   .groupBy("start", "cluster")
                   .agg(F.sum("n").alias("n"), *[F.sum(f"s{i}").alias(f"s{i}") for i in range(d)],
-                       F.sum("sse").alias("sse"), F.sum("changed").alias("changed"))
+                       F.sum("sse").alias("sse"))
                   .collect())
         per_start: dict[int, list] = {}
         for r in merged:
@@ -143,15 +187,13 @@ def _multi_start_lloyd(points: DataFrame, cols: Sequence[str], starts: dict[int,
         for s, rows in per_start.items():
             rows.sort(key=lambda r: r["cluster"])
             counts = np.array([r["n"] for r in rows], dtype=float)
-            changed = sum(r["changed"] for r in rows)
-            sse = sum(r["sse"] for r in rows)
-            if s in previous and changed == 0:
-                done[s] = (current[s], sse)
-                continue
             if (counts == 0).any():
                 continue
-            moved[s] = np.array([[r[f"s{i}"] for i in range(d)] for r in rows]) / counts[:, None]
-        previous = {s: current[s] for s in moved}
+            means = np.array([[r[f"s{i}"] for i in range(d)] for r in rows]) / counts[:, None]
+            if np.abs(means - current[s]).max() <= SETTLED * np.abs(means).max():
+                done[s] = (current[s], sum(r["sse"] for r in rows))
+            else:
+                moved[s] = means
         current = moved
     return done
 
@@ -161,9 +203,9 @@ def kmeans_for_each_k(df: DataFrame, cols: Sequence[str], ks: Sequence[int] = ra
     """k-means at every k of ``ks``: k → (rows of ``df`` with ``cluster_col``, within-cluster sum of squares).
 
     ``cols`` must hold no NULLs.  For each k, ``n_init`` starts are seeded by
-    k-means++ on a sample of at most about ``SEED_SAMPLE_ROWS`` rows, and all
+    k-means++ on candidates drawn from all rows (``_seed_candidates``), and all
     starts of all k run Lloyd's algorithm together (``_multi_start_lloyd``)
-    until no row changes cluster, so every row is nearest to the mean of its
+    until their centres stay, so every row is nearest to the mean of its
     own cluster and no cluster is empty; a start that empties a cluster is
     dropped.  The start with the lowest within-cluster sum of squares is kept
     for each k, and rows are labelled with its centres by the same distance
@@ -172,13 +214,11 @@ def kmeans_for_each_k(df: DataFrame, cols: Sequence[str], ks: Sequence[int] = ra
     """
     points = df.select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        n = points.count()
-        fraction = min(1.0, SEED_SAMPLE_ROWS / max(n, 1))
-        sample = np.array([list(r) for r in points.sample(fraction=fraction, seed=seed).collect()], dtype=float)
+        candidates, weights = _seed_candidates(points, cols, seed)
         starts, owner = {}, {}
         for k in ks:
             for i in range(n_init):
-                init = _kmeans_pp(sample.reshape(-1, len(cols)), int(k), np.random.default_rng([seed, int(k), i]))
+                init = _kmeans_pp(candidates, weights, int(k), np.random.default_rng([seed, int(k), i]))
                 if init is not None:
                     sid = len(starts)
                     starts[sid], owner[sid] = init, int(k)

@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from insight_engine.functions.expressions import (
     discount_pct, finite_number, pearson, percent, price_tier, round_half_away, top_level_category,
 )
+from insight_engine.operators.quantiles import group_quantiles
 from insight_engine.operators.ranking import rank_at_most, top_n, where_if
 from insight_engine.operators.reshape import melt, whole_table
+from insight_engine.session import fresh_dir, saved
 from insight_engine.sources.tables import read_table
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -44,28 +46,23 @@ def _positive_retail(listings: DataFrame) -> DataFrame:
 
 
 def category_price_percentiles(listings: DataFrame, min_count: int = 50, n: int = 15) -> DataFrame:
-    """Exact interpolated quartiles, mean and spread of retail price for the n largest categories.
-
-    ``percentile`` keeps one counter per distinct price of a group and merges
-    them across tasks, so its memory grows with the distinct prices of a
-    category, not with its rows; ``category_price_percentiles_approx`` is the
-    bounded-memory alternative.
-    """
-    stats = _positive_retail(listings).groupBy("category").agg(
+    """Exact interpolated quartiles, mean and spread of retail price for the n largest categories."""
+    priced = _positive_retail(listings)
+    stats = priced.groupBy("category").agg(
         F.count(F.lit(1)).cast("bigint").alias("product_count"),
         F.avg("retail_price").alias("_avg"),
-        F.percentile("retail_price", F.array(*[F.lit(q) for q in QUARTILES])).alias("_q"),
         (F.max("retail_price") - F.min("retail_price")).alias("_range"),
     ).where(F.col("product_count") >= min_count)
     ranked = top_n(stats, [F.col("product_count").desc(), F.col("category").asc_nulls_last()], n)
-    return ranked.select(
+    quartiles = group_quantiles(priced, "category", "retail_price", QUARTILES).drop("n")
+    return ranked.join(quartiles, "category").select(
         "category", "product_count",
         round_half_away("_avg", 2).alias("avg_price"),
-        round_half_away(F.col("_q")[1], 2).alias("median_price"),
-        round_half_away(F.col("_q")[0], 2).alias("q1"),
-        round_half_away(F.col("_q")[2], 2).alias("q3"),
+        round_half_away(F.col("quantiles")[1], 2).alias("median_price"),
+        round_half_away(F.col("quantiles")[0], 2).alias("q1"),
+        round_half_away(F.col("quantiles")[2], 2).alias("q3"),
         round_half_away("_range", 2).alias("price_range"),
-    )
+    ).orderBy(F.col("product_count").desc(), F.col("category").asc_nulls_last())
 
 
 def category_price_percentiles_approx(listings: DataFrame, min_count: int = 50,
@@ -170,6 +167,12 @@ def discount_vs_rating_correlation(listings: DataFrame) -> DataFrame:
     )
 
 
+def category_medians(priced: DataFrame, min_count: int) -> DataFrame:
+    """``category`` and ``median_price`` of every category with at least ``min_count`` of the given listings."""
+    return (group_quantiles(priced, "category", "retail_price", [0.5]).where(F.col("n") >= min_count)
+            .select("category", F.col("quantiles")[0].alias("median_price")))
+
+
 def price_outliers(listings: DataFrame, factor: float = 10.0, min_count: int = 20, n: int = 20) -> DataFrame:
     """Listings priced strictly above ``factor`` × their category's median; the n most extreme.
 
@@ -177,10 +180,7 @@ def price_outliers(listings: DataFrame, factor: float = 10.0, min_count: int = 2
     them when small and split a dominant category with adaptive skew handling.
     """
     priced = _positive_retail(listings)
-    medians = priced.groupBy("category").agg(
-        F.count(F.lit(1)).alias("_n"), F.median("retail_price").alias("median_price"),
-    ).where(F.col("_n") >= min_count).drop("_n")
-    outliers = priced.join(medians, "category") \
+    outliers = priced.join(category_medians(priced, min_count), "category") \
         .where(F.col("retail_price") > F.lit(factor) * F.col("median_price")) \
         .withColumn("x_median", round_half_away(F.col("retail_price") / F.col("median_price"), 1))
     picked = outliers.select("uniq_id", "category", "product_name", "brand", "retail_price", "median_price",
@@ -209,6 +209,50 @@ def filtered_products(listings: DataFrame, category: str | None = None, max_pric
     return top_n(picked, [F.col("discount_pct").desc_nulls_last(), F.col("uniq_id").asc_nulls_last()], n)
 
 
+OUTLIER_FACTOR, OUTLIER_MIN_COUNT = 10.0, 20
+
+
+def listing_issues(listings: DataFrame) -> DataFrame:
+    """All listings with ``issues``, the faults found in each (an empty list for a clean one), and ``category``.
+
+    - ``missing_price``          one of the two prices is absent or not a number
+    - ``non_positive_price``     one of them is 0 or less
+    - ``discount_above_retail``  the discounted price is the higher one
+    - ``price_outlier``          retail price above ten times the median of a category with 20 or more priced listings
+    - ``superseded``             the same product id was listed again later
+    """
+    retail, discounted = (F.when(~F.isnan(c), F.col(c)) for c in ("retail_price", "discounted_price"))
+    known = with_category(listings).withColumn("_retail", retail).withColumn("_discounted", discounted)
+    priced = known.where(F.col("_retail") > 0).select("category", F.col("_retail").alias("retail_price"))
+    medians = category_medians(priced, OUTLIER_MIN_COUNT).withColumnRenamed("category", "_category")
+    latest = listings.groupBy(F.col("pid").alias("_pid")).agg(F.max(F.struct("crawl_timestamp", "uniq_id")).alias("_latest"))
+    checked = (known.join(medians, F.col("category") == F.col("_category"), "left")
+               .join(latest, F.col("pid") == F.col("_pid"), "left"))
+    faults = {
+        "missing_price": F.col("_retail").isNull() | F.col("_discounted").isNull(),
+        "non_positive_price": (F.col("_retail") <= 0) | (F.col("_discounted") <= 0),
+        "discount_above_retail": F.col("_discounted") > F.col("_retail"),
+        "price_outlier": F.col("_retail") > OUTLIER_FACTOR * F.col("median_price"),
+        "superseded": F.col("_latest") > F.struct("crawl_timestamp", "uniq_id"),
+    }
+    issues = F.array_compact(F.array(*[F.when(fault, F.lit(name)) for name, fault in faults.items()]))
+    return checked.select(*[known[c] for c in listings.columns], "category", issues.alias("issues"))
+
+
+def listing_quality_audit(listings: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """One row per listing and issue.
+
+    Writes every listing, with all its columns, to one of two tables under ``out_dir`` (a new folder below the checkpoint
+    folder when not given): ``clean``, or ``quarantine`` if it has an issue.  Existing tables are never replaced.
+    """
+    spark, out = listings.sparkSession, out_dir or fresh_dir(listings.sparkSession, "listing-audit")
+    checked = saved(listing_issues(listings), "checked-listings")
+    faulty = F.size("issues") > 0
+    checked.where(~faulty).select(listings.columns).write.mode("errorifexists").parquet(f"{out}/clean")
+    checked.where(faulty).select(listings.columns).write.mode("errorifexists").parquet(f"{out}/quarantine")
+    return checked.select("uniq_id", F.explode("issues").alias("issue"), "pid", "category", "retail_price", "discounted_price")
+
+
 # ---------------------------------------------------------------- jobs over a data folder
 
 def _l(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -265,3 +309,7 @@ def run_category_options(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_filtered_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return filtered_products(_l(spark, data_dir))
+
+
+def run_listing_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listing_quality_audit(_l(spark, data_dir))

@@ -103,3 +103,18 @@ SELECT brand, count(*)::BIGINT AS product_count, count(*) FILTER (WHERE d > 50):
        {r(pct('count(*) FILTER (WHERE d > 50)', 'count(*)'), 1)} AS deep_discount_pct
 FROM l GROUP BY brand HAVING count(*) >= 30 ORDER BY deep_discount_pct DESC, brand
 """
+
+LISTING_QUALITY_AUDIT = f"""
+WITH l AS (SELECT uniq_id, pid, crawl_timestamp, {CATEGORY} AS category, retail_price, discounted_price,
+  CASE WHEN NOT isnan(retail_price) THEN retail_price END AS r,
+  CASE WHEN NOT isnan(discounted_price) THEN discounted_price END AS d FROM listings),
+m AS (SELECT category, median(r) AS median_price FROM l WHERE r > 0 GROUP BY category HAVING count(*) >= 20),
+issues AS (
+  SELECT uniq_id, 'missing_price' AS issue FROM l WHERE r IS NULL OR d IS NULL
+  UNION ALL SELECT uniq_id, 'non_positive_price' FROM l WHERE r <= 0 OR d <= 0
+  UNION ALL SELECT uniq_id, 'discount_above_retail' FROM l WHERE d > r
+  UNION ALL SELECT uniq_id, 'price_outlier' FROM l JOIN m USING (category) WHERE r > 10 * median_price
+  UNION ALL SELECT uniq_id, 'superseded' FROM l WHERE EXISTS (SELECT 1 FROM l o WHERE o.pid = l.pid
+    AND (o.crawl_timestamp > l.crawl_timestamp OR o.crawl_timestamp = l.crawl_timestamp AND o.uniq_id > l.uniq_id)))
+SELECT uniq_id, issue, pid, category, retail_price, discounted_price FROM issues JOIN l USING (uniq_id)
+"""

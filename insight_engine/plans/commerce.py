@@ -26,7 +26,8 @@ from insight_engine.functions.expressions import (
 from insight_engine.operators import customers as cust
 from insight_engine.operators.ranking import top_n, where_if
 from insight_engine.operators.reshape import whole_table
-from insight_engine.sources.tables import read_table
+from insight_engine.session import saved
+from insight_engine.sources.tables import read_table, read_tables
 
 DELIVERED = "delivered"
 
@@ -435,6 +436,49 @@ def filtered_products(items: DataFrame, products: DataFrame, translation: DataFr
     )
 
 
+BASKET_PART = 64
+
+
+def categories_bought_together(items: DataFrame, products: DataFrame, translation: DataFrame) -> DataFrame:
+    """Pairs of categories found in one order, with their lift: how much more often than chance they meet.
+
+    An order counts once for each category and pair.  The categories of an order are dealt into parts of about
+    ``BASKET_PART``, and parts are paired with each other, so that a very large order is worked on in many places.
+    """
+    category = F.coalesce("category", F.lit("unknown"))
+    held = saved(items.join(english_category(products, translation).select("product_id", "category"), "product_id")
+                 .select("order_id", category.alias("category")).distinct(), "order-categories")
+    parts = held.groupBy("order_id").agg(F.ceil(F.count(F.lit(1)) / BASKET_PART).alias("parts"), F.count(F.lit(1)).alias("n")) \
+        .where(F.col("n") > 1).drop("n")
+    dealt = held.join(parts, "order_id").withColumn("part", F.pmod(F.xxhash64("category"), "parts"))
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
+    left = dealt.select("order_id", F.col("category").alias("category_a"), F.col("part").alias("part_a"), other.alias("part_b"))
+    right = dealt.select("order_id", F.col("category").alias("category_b"), other.alias("part_a"), F.col("part").alias("part_b"))
+    together = (left.join(right, ["order_id", "part_a", "part_b"]).where(F.col("category_a") < F.col("category_b"))
+                .groupBy("category_a", "category_b").agg(F.count(F.lit(1)).alias("orders_together")))
+    alone = held.groupBy("category").agg(F.count(F.lit(1)).alias("orders"))
+    orders = held.agg(F.count_distinct("order_id")).scalar()
+    return (together.join(alone.select(F.col("category").alias("category_a"), F.col("orders").alias("orders_a")), "category_a")
+            .join(alone.select(F.col("category").alias("category_b"), F.col("orders").alias("orders_b")), "category_b")
+            .select("category_a", "category_b", "orders_together", "orders_a", "orders_b",
+                    (F.col("orders_together").cast("double") * orders / (F.col("orders_a") * F.col("orders_b"))).alias("lift"))
+            .orderBy(F.col("lift").desc(), "category_a", "category_b"))
+
+
+def payment_reconciliation(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
+    """Orders whose payments differ from the price and freight of their items, with both totals and the difference.
+
+    Items and payments are summed per order before they meet.  Orders found in only one of the tables take part; a missing
+    total counts as 0 in the difference.
+    """
+    due = items.groupBy("order_id").agg(F.sum(F.col("price").cast(MONEY_SUM_TYPE) + F.col("freight_value").cast(MONEY_SUM_TYPE)).alias("due"))
+    both = due.join(payments_per_order(payments), "order_id", "full_outer").join(orders.select("order_id", "order_status"), "order_id", "left")
+    items_total, paid_total = round_half_away("due", 2), round_half_away("paid", 2)
+    difference = round_half_away(F.coalesce(paid_total, F.lit(0.0)) - F.coalesce(items_total, F.lit(0.0)), 2)
+    return both.select("order_id", "order_status", items_total.alias("items_total"), paid_total.alias("paid_total"),
+                       difference.alias("difference")).where(F.col("difference") != 0)
+
+
 # ---------------------------------------------------------------- jobs over a data folder
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -530,3 +574,11 @@ def run_cohort_retention_report(spark: SparkSession, warehouse_dir: str) -> Data
 
     tables = open_warehouse(spark, warehouse_dir)
     return cohort_retention_report(tables["shop_orders"], tables["shop_customers"])
+
+
+def run_categories_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return categories_bought_together(*read_tables(spark, data_dir, "order_items", "products", "category_translation"))
+
+
+def run_payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payment_reconciliation(*read_tables(spark, data_dir, "shop_orders", "order_items", "order_payments"))

@@ -198,3 +198,24 @@ SELECT seller_id, count(*)::BIGINT AS item_count,
        {r("avg(date_diff('day', CAST(handed AS DATE), CAST(shipping_limit_date AS DATE)))", 2)} AS avg_slack_days
 FROM j GROUP BY seller_id HAVING count(*) >= 30 ORDER BY late_handoff_pct DESC, seller_id
 """
+
+CATEGORIES_BOUGHT_TOGETHER = """
+WITH held AS (SELECT DISTINCT order_id, coalesce(product_category_name_english, product_category_name, 'unknown') AS category
+  FROM order_items JOIN products USING (product_id) LEFT JOIN category_translation USING (product_category_name)),
+alone AS (SELECT category, count(*) AS orders FROM held GROUP BY category)
+SELECT a.category AS category_a, b.category AS category_b, count(*) AS orders_together, any_value(x.orders) AS orders_a,
+  any_value(y.orders) AS orders_b,
+  count(*)::DOUBLE * (SELECT count(DISTINCT order_id) FROM held) / (any_value(x.orders) * any_value(y.orders)) AS lift
+FROM held a JOIN held b ON a.order_id = b.order_id AND a.category < b.category
+JOIN alone x ON x.category = a.category JOIN alone y ON y.category = b.category
+GROUP BY ALL ORDER BY lift DESC, category_a, category_b
+"""
+
+PAYMENT_RECONCILIATION = """
+WITH i AS (SELECT order_id, round(sum(price::DECIMAL(28, 8) + freight_value::DECIMAL(28, 8)), 2) AS due FROM order_items GROUP BY order_id),
+p AS (SELECT order_id, round(sum(payment_value::DECIMAL(28, 8)), 2) AS paid FROM order_payments GROUP BY order_id)
+SELECT order_id, order_status, due::DOUBLE AS items_total, paid::DOUBLE AS paid_total,
+  (coalesce(paid, 0) - coalesce(due, 0))::DOUBLE AS difference
+FROM i FULL JOIN p USING (order_id) LEFT JOIN shop_orders USING (order_id)
+WHERE coalesce(paid, 0) != coalesce(due, 0)
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from insight_engine.operators import ml
+from insight_engine.operators.neighbours import CELL_ROWS, nearest_neighbours
 from insight_engine.plans.players import outfield
 from insight_engine.session import fresh_dir
 from insight_engine.sources.tables import read_table
@@ -127,6 +128,19 @@ def valuation_extremes(residuals: DataFrame, n: int = 10) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def similar_players(players: DataFrame, k: int = 10, cell_rows: int = CELL_ROWS) -> DataFrame:
+    """For every outfield player the ``k`` players most alike in the six standardised attributes, with their values.
+
+    Players with a missing attribute take no part.  Any other player can be listed, whatever the position, club or value.
+    """
+    complete = players.dropna(subset=list(STYLE_FEATURES))
+    found = nearest_neighbours(ml.standardize(complete, STYLE_FEATURES), "player_id", Z_FEATURES, k, cell_rows)
+    named = complete.select(F.col("player_id").alias("neighbour"), F.col("short_name").alias("similar_short_name"),
+                            F.col("value_eur").alias("similar_value_eur"))
+    return found.join(named, "neighbour").select("player_id", "rank", F.col("neighbour").alias("similar_player_id"),
+                                                 "similar_short_name", "similar_value_eur", "distance")
+
+
 # ---------------------------------------------------------------- jobs over a data folder
 
 def _p(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,3 +218,7 @@ def run_archetype_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_valuation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return valuation_report(spark, data_dir)
+
+
+def run_similar_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    return similar_players(_p(spark, data_dir))

@@ -78,3 +78,21 @@ SELECT nationality, count(*)::BIGINT AS player_count, {r('avg(overall)', 1)} AS
 FROM players WHERE value_eur IS NOT NULL AND nationality IS NOT NULL
 GROUP BY nationality HAVING count(*) >= 50 ORDER BY avg_value_eur DESC, nationality
 """
+
+SIMILAR_PLAYERS = """
+WITH complete AS (
+  SELECT * FROM players WHERE pace + shooting + passing + dribbling + defending + physic IS NOT NULL),
+z AS (SELECT player_id, short_name, value_eur,
+  [coalesce((pace - avg(pace) OVER ()) / nullif(stddev_pop(pace) OVER (), 0), 0),
+   coalesce((shooting - avg(shooting) OVER ()) / nullif(stddev_pop(shooting) OVER (), 0), 0),
+   coalesce((passing - avg(passing) OVER ()) / nullif(stddev_pop(passing) OVER (), 0), 0),
+   coalesce((dribbling - avg(dribbling) OVER ()) / nullif(stddev_pop(dribbling) OVER (), 0), 0),
+   coalesce((defending - avg(defending) OVER ()) / nullif(stddev_pop(defending) OVER (), 0), 0),
+   coalesce((physic - avg(physic) OVER ()) / nullif(stddev_pop(physic) OVER (), 0), 0)] AS v FROM complete),
+pairs AS (SELECT a.player_id, b.player_id AS similar_player_id, b.short_name AS similar_short_name,
+  b.value_eur AS similar_value_eur, round(list_distance(a.v, b.v), 6) AS distance
+  FROM z a JOIN z b ON a.player_id != b.player_id)
+SELECT player_id, row_number() OVER (PARTITION BY player_id ORDER BY distance, similar_player_id) AS rank,
+  similar_player_id, similar_short_name, similar_value_eur, distance
+FROM pairs QUALIFY rank <= 10
+"""

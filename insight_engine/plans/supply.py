@@ -15,6 +15,7 @@ from insight_engine.functions.expressions import MONEY_SUM_TYPE, percent, round_
 from insight_engine.operators import customers as cust
 from insight_engine.operators.ranking import bucket_of_position, top_n, where_if
 from insight_engine.operators.reshape import spread, whole_table
+from insight_engine.session import fresh_dir, saved
 from insight_engine.sources.tables import read_table
 
 # Text layout of the order date, with unpadded month, day and hour.
@@ -234,6 +235,36 @@ def overall_late_rate(shipments: DataFrame) -> DataFrame:
     )
 
 
+def weekly_demand(shipments: DataFrame) -> DataFrame:
+    """Units ordered per product and week (named by its Monday), quiet weeks included, with a forecast for each week.
+
+    Every product has rows from its first week to the week after the table's latest, whose units are still unknown.  The
+    forecast is the mean of the four weeks before, absent in a product's first four rows.  Copies of a line count once.
+    """
+    lines = shipments.dropDuplicates(["order_item_id"]).withColumn("week", F.to_date(F.date_trunc("week", order_date())))
+    sold = saved(lines.groupBy("product_card_id", "week").agg(F.sum("order_item_quantity").alias("units")), "weekly-units")
+    latest = whole_table(sold, F.max("week"))
+    calendar = (sold.groupBy("product_card_id").agg(F.min("week").alias("first"))
+                .select("product_card_id", F.explode(F.sequence("first", F.date_add(latest, 7), F.expr("interval 7 days"))).alias("week")))
+    past = Window.partitionBy("product_card_id").orderBy("week").rowsBetween(-4, -1)
+    units = F.when(F.col("week") <= latest, F.coalesce("units", F.lit(0)))
+    return (calendar.join(sold, ["product_card_id", "week"], "left").withColumn("units", units)
+            .select("product_card_id", "week", "units",
+                    F.when(F.count("units").over(past) == 4, F.avg("units").over(past)).alias("forecast_units")))
+
+
+def weekly_demand_forecast(shipments: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """``weekly_demand``, after writing how far each product's forecasts were off on average.
+
+    The table ``forecast_error`` goes to ``out_dir`` (a new folder below the checkpoint folder when not given) and is never replaced.
+    """
+    demand = saved(weekly_demand(shipments), "weekly-demand")
+    error = F.avg(F.abs(F.col("units") - F.col("forecast_units"))).alias("mean_absolute_error")
+    (demand.groupBy("product_card_id").agg(error).write.mode("errorifexists")
+     .parquet(f"{out_dir or fresh_dir(shipments.sparkSession, 'demand-forecast')}/forecast_error"))
+    return demand
+
+
 # ---------------------------------------------------------------- jobs over a data folder
 
 def _s(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -290,3 +321,7 @@ def run_fraud_share_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_overall_late_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return overall_late_rate(_s(spark, data_dir))
+
+
+def run_weekly_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return weekly_demand_forecast(_s(spark, data_dir))

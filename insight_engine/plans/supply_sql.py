@@ -105,3 +105,15 @@ SELECT department_name, market, count(*)::BIGINT AS line_count,
 FROM (SELECT DISTINCT ON (order_item_id) * FROM shipments)
 GROUP BY department_name, market ORDER BY total_profit DESC NULLS LAST, department_name, market
 """
+
+WEEKLY_DEMAND_FORECAST = """
+WITH lines AS (SELECT DISTINCT ON (order_item_id) product_card_id, order_item_quantity,
+  date_trunc('week', strptime(order_date_dateorders, '%m/%d/%Y %H:%M'))::DATE AS week FROM shipments),
+sold AS (SELECT product_card_id, week, sum(order_item_quantity)::BIGINT AS units FROM lines GROUP BY ALL),
+calendar AS (SELECT product_card_id, unnest(generate_series(min(week), (SELECT max(week) FROM lines) + 7, INTERVAL 7 DAY))::DATE AS week
+  FROM lines GROUP BY product_card_id),
+filled AS (SELECT product_card_id, week, CASE WHEN week <= (SELECT max(week) FROM lines) THEN coalesce(units, 0) END AS units
+  FROM calendar LEFT JOIN sold USING (product_card_id, week))
+SELECT product_card_id, week, units, CASE WHEN row_number() OVER w > 4 THEN avg(units) OVER (w ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING) END
+  AS forecast_units FROM filled WINDOW w AS (PARTITION BY product_card_id ORDER BY week)
+"""

@@ -88,6 +88,12 @@ CASES = {
     "commerce_seller_fulfillment": (commerce.run_seller_fulfillment, commerce_sql.SELLER_FULFILLMENT),
     "catalog_brand_discount_depth": (catalog.run_brand_discount_depth, catalog_sql.BRAND_DISCOUNT_DEPTH),
     "players_value_by_nationality": (players.run_value_by_nationality, players_sql.VALUE_BY_NATIONALITY),
+    "catalog_listing_quality_audit": (catalog.run_listing_quality_audit, catalog_sql.LISTING_QUALITY_AUDIT),
+    "commerce_categories_bought_together": (commerce.run_categories_bought_together,
+                                            commerce_sql.CATEGORIES_BOUGHT_TOGETHER),
+    "commerce_payment_reconciliation": (commerce.run_payment_reconciliation, commerce_sql.PAYMENT_RECONCILIATION),
+    "players_similar_players": (player_models.run_similar_players, players_sql.SIMILAR_PLAYERS),
+    "supply_weekly_demand_forecast": (supply.run_weekly_demand_forecast, supply_sql.WEEKLY_DEMAND_FORECAST),
     "profile_null_counts": (profiles.run_profile_null_counts, profiles_sql.NULL_COUNTS),
     "profile_sentinel_share": (profiles.run_profile_sentinel_share, profiles_sql.SENTINEL_SHARE),
     "profile_value_counts": (profiles.run_profile_value_counts, profiles_sql.VALUE_COUNTS),
