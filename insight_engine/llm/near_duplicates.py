@@ -21,7 +21,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from insight_engine.llm.components import components
@@ -39,9 +39,6 @@ MISS = 1e-6
 """Highest posterior probability of a link at which a pair may be dropped."""
 
 _FACTORS = np.random.default_rng(5).integers(1, 1 << 32, ROWS * BANDS, dtype=np.uint32) | np.uint32(1)
-FREQUENT_SHINGLES = 200_000
-"""How many frequent shingles are told apart; the rest count as equally rare."""
-
 _SKETCH = "id long, n_shingles long, digest binary, bands array<long>, signature binary"
 
 
@@ -182,46 +179,29 @@ def _of_several_components(rows: DataFrame, group: str) -> DataFrame:
             .where("low != high").select(group))
 
 
-def _frequent_shingles(texts: DataFrame) -> np.ndarray:
-    """The shingles that recur most over all the texts, the most frequent last.
-
-    They only set the order in which shingles count as rare.  Any order finds all pairs; a good one finds few others.
-    """
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for at in range(0, len(batch), 500):
-                found = [np.unique(shingles(text)) for text in batch["text"].iloc[at:at + 500]]
-                shingle, n = np.unique(np.concatenate(found), return_counts=True)
-                yield pd.DataFrame({"shingle": shingle.view(np.int64), "n": n})
-
-    counts = (texts.select("text").mapInPandas(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-              .where("n > 2").orderBy(F.desc("n"), "shingle").limit(FREQUENT_SHINGLES))
-    return np.array([r["shingle"] for r in counts.collect()][::-1], np.int64).view(np.uint64)
-
-
 def _pairs_by_rare_shingles(texts: DataFrame) -> DataFrame:
     """Pairs of texts (``id``, ``text``, ``component``) from different components that may be similar.
 
     In any common order of all shingles, two sets at the threshold share one of their first quarter, and at the first
-    that they share, enough of both sets is still to come.
+    that they share, enough of both sets is still to come.  Here the order is by the number of texts that hold
+    a shingle, rarest first, so that passages common to many texts come last and make no pairs.
     """
-    frequent = _frequent_shingles(texts)
-    by_value = np.argsort(frequent)
-
-    def rare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc, component, text in zip(batch["id"], batch["component"], batch["text"]):
-                found = np.unique(shingles(text))
-                rank = np.zeros(len(found), np.int64)
-                if len(frequent):
-                    at = np.minimum(np.searchsorted(frequent, found, sorter=by_value), len(frequent) - 1)
-                    rank = np.where(frequent[by_value[at]] == found, by_value[at] + 1, 0)
-                first = found[np.lexsort((found, rank))][:len(found) - -(-PERCENT * len(found) // 100) + 1]
-                yield pd.DataFrame({"shingle": first.view(np.int64), "id": doc, "component": component,
-                                    "size": len(found), "left": len(found) - np.arange(len(first))})
-
-    rows = stored(texts.select("id", "component", "text")
-                  .mapInPandas(rare, "shingle long, id long, component long, size long, left long"), "rare-shingles")
+            for at in range(0, len(batch), 100):
+                part = batch.iloc[at:at + 100]
+                found = [np.unique(shingles(text)) for text in part["text"]]
+                sizes = [len(f) for f in found]
+                yield pd.DataFrame({"shingle": np.concatenate(found).view(np.int64), "id": part["id"].repeat(sizes).to_numpy(),
+                                    "component": part["component"].repeat(sizes).to_numpy(), "size": np.repeat(sizes, sizes)})
+
+    held = stored(texts.select("id", "component", "text")
+                  .mapInPandas(spread, "shingle long, id long, component long, size long"), "undecided-shingles")
+    held_by = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
+    place = F.row_number().over(Window.partitionBy("id").orderBy(F.coalesce("texts", F.lit(1)), "shingle")) - 1
+    rows = stored(held.join(held_by, "shingle", "left").withColumn("place", place)
+                  .where(f"place <= size - ceil({PERCENT} * size / 100) AND texts > 1")
+                  .select("shingle", "id", "component", "size", (F.col("size") - F.col("place")).alias("left")), "rare-shingles")
     rows = stored(rows.join(_of_several_components(rows, "shingle"), "shingle"), "shared-rare-shingles")
 
     def side(name: str) -> DataFrame:
