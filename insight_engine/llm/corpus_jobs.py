@@ -38,8 +38,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sixteen shards of nearly equal size.  Documents are laid out by checksum, so equal texts stay together
-    and every shard holds a cross-section of the corpus."""
+    """Sixteen shards of nearly equal size.  Documents are laid out by checksum, so every shard holds a cross-section
+    of the corpus, and equal texts lie next to each other, though a cut may fall between them."""
     text = F.coalesce(F.col("text"), F.lit(""))
     docs = read_table(spark, data_dir, "documents").select(
         "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(F.encode(text, "utf-8")).alias("text_crc32"))

@@ -13,6 +13,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from itertools import groupby
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -34,6 +35,7 @@ HEAD = frozenset("head title base link meta script style noscript template".spli
 
 ASIDE = frozenset("nav header footer aside form menu dialog".split())
 MAIN = frozenset("article main".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 BLOCKS = ASIDE | MAIN | frozenset("""
 address blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr html legend li ol
 p pre section summary table tbody td tfoot th thead tr ul
@@ -60,6 +62,8 @@ MAX_LINK_SHARE = 0.5
 class Block:
     pieces: list[str] = field(default_factory=list)
     link_chars: int = 0
+    links: int = 0
+    tag: str = ""
     aside: bool = False
     wrappers: tuple[int, ...] = ()
     in_main: bool = False
@@ -97,7 +101,8 @@ class _Blocks(HTMLParser):
         around = self.open[-1] if self.open else Open()
         if self.blocks[-1].pieces:
             self.blocks.append(Block())
-        self.blocks[-1].aside, self.blocks[-1].wrappers, self.blocks[-1].in_main = around.aside, around.wrappers, around.main
+        block = self.blocks[-1]
+        block.tag, block.aside, block.wrappers, block.in_main = around.tag, around.aside, around.wrappers, around.main
 
     def _leave_head(self, tag: str = "") -> None:
         if tag == "body" and [e.tag for e in self.open[-2:]] == ["head", "noscript"]:
@@ -119,6 +124,7 @@ class _Blocks(HTMLParser):
         self._leave_head(tag)
         if tag == "a":
             self.links = 1
+            self.blocks[-1].links += 1
         elif tag == "br":
             self.blocks[-1].pieces.append(" ")
         elif tag in BLOCKS or tag in SKIPPED:
@@ -173,8 +179,24 @@ def _lift_wrapper(blocks: list[Block], parser: _Blocks) -> None:
             parser.layout.add(wrapper)
 
 
+def _linked(block: Block) -> bool:
+    return block.link_chars > MAX_LINK_SHARE * len(block.text)
+
+
+def _keep_linked_text(blocks: list[Block]) -> None:
+    """Inside an article, a heading or sentence that is one link is text.  Three or more such blocks of one kind in a
+    row are a list of links, and so is a block of several."""
+    for (linked, _), row in groupby(blocks, lambda b: (_linked(b), b.tag)):
+        row = list(row)
+        if linked and len(row) < 3:
+            for block in row:
+                sentence = len(block.text) >= LONG_CHARS or block.text.endswith((".", "!", "?", "…", ".\"", ".”"))
+                if block.in_main and block.links <= 1 and (block.tag in HEADINGS or block.tag != "li" and sentence):
+                    block.link_chars = 0
+
+
 def _judge_alone(block: Block) -> bool | None:
-    if block.aside or block.link_chars > MAX_LINK_SHARE * len(block.text):
+    if block.aside or _linked(block):
         return False
     words = block.text.lower().split()
     common = sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words)
@@ -222,6 +244,7 @@ def main_text(html: str | None) -> str:
     blocks = [b for b in parser.blocks if b.text]
     if not any(b.in_main for b in blocks):
         _lift_wrapper(blocks, parser)
+    _keep_linked_text(blocks)
     for block in blocks:
         block.aside = block.aside or not parser.layout.issuperset(block.wrappers)
         block.main = _judge_alone(block)
@@ -236,5 +259,5 @@ def extract_main_text(pages: DataFrame, html: str, **keep: Column) -> DataFrame:
         for batch in batches:
             yield batch.drop(columns="html").assign(text=[main_text(h) for h in batch["html"]])
 
-    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema if f.name != "html")
-    return rows.mapInPandas(extract, f"{kept}, text string")
+    kept = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in rows.schema if f.name != "html")
+    return rows.mapInPandas(extract, f"{kept}text string")

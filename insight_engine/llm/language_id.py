@@ -8,17 +8,17 @@ documents and are small enough to travel with the tasks.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from insight_engine.llm import linear_svm
+from insight_engine.llm.samples import even_sample
 
 FAMILIES = {
     "germanic": ("af", "da", "de", "en", "fy", "is", "lb", "nb", "nl", "nn", "no", "sv"),
@@ -35,7 +35,6 @@ FEATURES = 4096
 SAMPLE_ROWS = 2400
 """Bound on the labelled documents used for fitting, shared equally by the languages."""
 
-_LETTER = re.compile(r"[^\W\d_]")
 _NOT_LETTERS = bytes(32 if c < 128 and not chr(c).isalpha() else c for c in range(256))
 
 
@@ -62,7 +61,7 @@ class LanguageModel:
     def predict(self, texts: pd.Series) -> pd.DataFrame:
         """``lang_pred`` and ``score`` for each text: (``und``, 0) without a letter or without a model."""
         out = pd.DataFrame({"lang_pred": UNKNOWN, "score": 0.0}, index=texts.index)
-        known = texts.notna() & texts.map(lambda t: bool(t and _LETTER.search(t))) & bool(self.languages)
+        known = texts.notna() & texts.map(lambda t: any(map(str.isalpha, t or ""))) & bool(self.languages)
         for at in range(0, int(known.sum()), 512):
             rows = texts[known].index[at:at + 512]
             out.loc[rows, ["lang_pred", "score"]] = self._choose(run_frequencies(texts[rows]))
@@ -94,14 +93,11 @@ class LanguageModel:
 
 
 def fit_languages(labelled: DataFrame, text: str, lang: str, key: str, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
-    """Fit on at most ``sample_rows`` of the rows that have a text and a language, chosen by a hash of ``key``."""
+    """Fit on about ``sample_rows`` of the rows that have a text and a language, chosen by a hash of ``key``."""
     usable = labelled.where(F.col(lang).isNotNull() & F.regexp_like(text, F.lit(r"\p{L}")))
-    langs = [r[0] for r in usable.select(F.col(lang).cast("string")).distinct().orderBy(lang).limit(sample_rows).collect()]
+    langs = [r[0] for r in usable.select(F.col(lang).cast("string")).distinct().orderBy(lang).collect()]
     share = max(1, sample_rows // max(len(langs), 1))
-    nth = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("key"), "key"))
-    picked = (usable.select(F.col(lang).cast("string").alias("label"), F.col(key).alias("key"))
-              .withColumn("nth", nth).where(F.col("nth") <= share).select("key").distinct())
-    rows = (usable.join(F.broadcast(picked), usable[key] == picked["key"], "left_semi")
+    rows = (even_sample(usable, F.col(lang).cast("string"), key, share)
             .select(F.col(lang).cast("string").alias("label"), F.col(text).alias("text")))
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -132,5 +128,5 @@ def predict_languages(docs: DataFrame, model: LanguageModel, text: str, **keep:
         for batch in batches:
             yield pd.concat([batch.drop(columns="text"), model.predict(batch["text"])], axis=1)
 
-    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema if f.name != "text")
-    return rows.mapInPandas(predict, f"{kept}, lang_pred string, score double")
+    kept = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in rows.schema if f.name != "text")
+    return rows.mapInPandas(predict, f"{kept}lang_pred string, score double")

@@ -12,24 +12,30 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from insight_engine.llm.samples import even_sample
 from insight_engine.llm.text_hashing import mixed, span_hashes, word_spans
 
 BITS = 20
 SAMPLE_ROWS = 6000
 """Bound on the labelled documents used for fitting, half of them of each class where there are enough."""
 
+STEM_BYTES = 7
+"""Beginning of a word that stands for its inflected forms and compounds."""
+
 _PUNCTUATION = str.maketrans({chr(c): " " for c in range(33, 127) if not chr(c).isalnum()})
 
 
 def grams(text: str | None) -> np.ndarray:
-    """Hash buckets of the words, pairs of neighbours, and pairs with one word between them."""
-    words = span_hashes(*word_spans((text or "").translate(_PUNCTUATION)))
+    """Hash buckets of the words, their stems, pairs of neighbours, and pairs with one word between them."""
+    running, starts, ends = word_spans((text or "").translate(_PUNCTUATION))
+    words = span_hashes(running, starts, ends)
+    stems = mixed(span_hashes(running, starts, np.minimum(starts + STEM_BYTES, ends)) * np.uint64(7))
     near = mixed(words[:-1] * np.uint64(3) + words[1:])
     skip = mixed(words[:-2] * np.uint64(5) + words[2:])
-    return (np.concatenate([words, near, skip]) >> np.uint64(64 - BITS)).astype(np.int32)
+    return (np.concatenate([words, stems, near, skip]) >> np.uint64(64 - BITS)).astype(np.int32)
 
 
 @dataclass
@@ -44,9 +50,13 @@ class ToxicityModel:
         return dense
 
 
-def fit_ftrl(rows: list[np.ndarray], toxic: np.ndarray, rate: float = 1.0, smooth: float = 1.0, l1: float = 6.0,
+def fit_ftrl(rows: list[np.ndarray], toxic: np.ndarray, rate: float = 1.0, smooth: float = 1.0, l1: float = 12.0,
              l2: float = 0.1, passes: int = 3) -> ToxicityModel:
-    """FTRL-proximal over documents given as sets of buckets.  The bias has no L1 penalty."""
+    """FTRL-proximal over documents given as sets of buckets.  The bias has no L1 penalty.
+
+    Both classes weigh the same in all, however few documents one of them has.
+    """
+    share = np.array([0.5 / max((toxic == c).mean(), 1 / max(len(toxic), 1)) for c in (0, 1)]) if len(toxic) else np.ones(2)
     z, n = np.zeros((1 << BITS) + 1), np.zeros((1 << BITS) + 1)
     bias = 1 << BITS
     order = np.random.default_rng(7)
@@ -59,7 +69,7 @@ def fit_ftrl(rows: list[np.ndarray], toxic: np.ndarray, rate: float = 1.0, smoot
     for i in (i for _ in range(passes) for i in order.permutation(len(rows))):
         at = np.append(rows[i], bias)
         w = weight(at)
-        error = 1 / (1 + np.exp(-np.clip(w.sum(), -35, 35))) - toxic[i]
+        error = share[int(toxic[i])] * (1 / (1 + np.exp(-np.clip(w.sum(), -35, 35))) - toxic[i])
         z[at] += error - (np.sqrt(n[at] + error * error) - np.sqrt(n[at])) / rate * w
         n[at] += error * error
     w = weight(np.arange(bias + 1))
@@ -67,14 +77,10 @@ def fit_ftrl(rows: list[np.ndarray], toxic: np.ndarray, rate: float = 1.0, smoot
 
 
 def fit_toxicity(labelled: DataFrame, text: str, toxic: str, key: str, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
-    """Fit on at most ``sample_rows`` rows whose ``toxic`` is 0 or 1, chosen by a hash of ``key``."""
+    """Fit on about ``sample_rows`` rows whose ``toxic`` is 0 or 1, half of each where there are enough, chosen by a hash of ``key``."""
     usable = labelled.where(F.col(toxic).isin(0, 1))
-    nth = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("key"), "key"))
-    picked = (usable.select(F.col(toxic).alias("label"), F.col(key).alias("key")).withColumn("nth", nth)
-              .where(F.col("nth") <= sample_rows // 2).select("key").distinct())
-    rows = (usable.join(F.broadcast(picked), usable[key] == picked["key"], "left_semi")
-            .select(F.col(key).cast("string").alias("key"), F.col(toxic).cast("int").alias("toxic"),
-                    F.col(text).alias("text")))
+    rows = (even_sample(usable, F.col(toxic), key, sample_rows // 2)
+            .select(F.col(key).cast("string").alias("key"), F.col(toxic).cast("int").alias("toxic"), F.col(text).alias("text")))
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -101,5 +107,5 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str, **keep: Col
                 sums.append(table[np.unique(found[table[found] != 0])].sum(dtype=float) + model.bias)
             yield batch.drop(columns="text").assign(score=1 / (1 + np.exp(-np.clip(np.array(sums, float), -35, 35))))
 
-    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema if f.name != "text")
-    return rows.mapInPandas(score, f"{kept}, score double")
+    kept = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in rows.schema if f.name != "text")
+    return rows.mapInPandas(score, f"{kept}score double")

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import gzip
 import json
+import re
 from base64 import b32encode
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
@@ -29,8 +30,12 @@ from insight_engine.llm.stored_tables import stored
 from insight_engine.session import fresh_dir
 
 BLOCK_LINES = 1000
+READ_BYTES = 64 << 20
+"""Bytes of records that one task reads, at most, unless a single record is longer."""
+
+_CONTROL = re.compile(r"[\x00-\x1f\x7f]")
 ENTRY = "url_key string, file string, offset long, length long"
-RECORD = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long"
+RECORD = "page_id string, url string, payload_bytes long, payload_digest string, record_type string, refers_to string"
 
 
 def url_key(url: Column) -> Column:
@@ -44,8 +49,9 @@ def url_key(url: Column) -> Column:
     return F.when(url == "", "").otherwise(F.concat(F.array_join(F.reverse(F.split(host, r"\.")), ","), F.lit(")"), path))
 
 
-def _record(page: int, url: str, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
-    """One WARC record with its HTTP header; a revisit keeps the header only."""
+def _record(page: str, url: str, payload: bytes, digest: str, refers_to: str | None, date: str) -> bytes:
+    """One WARC record with its HTTP header; a revisit keeps the header only.  Control characters in the URL are escaped."""
+    url = _CONTROL.sub(lambda c: f"%{ord(c[0]):02X}", url)
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     lines = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
              f"WARC-Record-ID: <urn:page:{page}>", f"WARC-Date: {date}", f"WARC-Target-URI: {url}",
@@ -77,6 +83,9 @@ class Archive:
 
     parts: list[tuple[str, str, str, str]]
 
+    def __post_init__(self) -> None:
+        self.firsts, self.lasts = ([part[end].encode() for part in self.parts] for end in (0, 1))
+
 
 def _first_with_payload(pages: DataFrame, least_bytes: int) -> DataFrame:
     """(page_id, digest, refers_to) of each page whose payload occurs under a smaller page id.
@@ -104,7 +113,8 @@ def write_archive(pages: DataFrame, page_id: str = "page_id", url: str = "url",
                         F.encode(F.coalesce(F.col(html), F.lit("")), "utf-8").alias("payload"))
     repeats = _first_with_payload(rows, revisit_least_bytes).withColumnRenamed("page_id", "repeat_id")
     marked = (rows.join(repeats, (F.col("page_id") == F.col("repeat_id")) & (F.sha1("payload") == F.col("digest")), "left")
-              .select("page_id", "url", url_key(F.col("url")).alias("url_key"), "refers_to", "payload"))
+              .select(F.col("page_id").cast("string"), "url", url_key(F.col("url")).alias("url_key"),
+                      F.col("refers_to").cast("string"), "payload"))  # as text, nullable ids stay exact in tasks
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         name, offset = new_name(folder, ".warc.gz"), 0
@@ -113,8 +123,7 @@ def write_archive(pages: DataFrame, page_id: str = "page_id", url: str = "url",
                 entries = []
                 for page, address, key, refers_to, payload in batch.itertuples(index=False):
                     payload = bytes(payload)
-                    member = gzip.compress(_record(page, address, payload, _digest(payload),
-                                                   None if pd.isna(refers_to) else int(refers_to), date), 5, mtime=0)
+                    member = gzip.compress(_record(page or "", address, payload, _digest(payload), refers_to, date), 5, mtime=0)
                     out.write(member)
                     entries.append((key, name, offset, len(member)))
                     offset += len(member)
@@ -149,20 +158,22 @@ def _write_index(entries: DataFrame, folder: str) -> Archive:
 
 
 @lru_cache(maxsize=64)
-def _directory(name: str) -> list[tuple[bytes, int, int]]:
+def _directory(name: str) -> tuple[list[bytes], list[tuple[int, int]]]:
+    """First keys of the blocks, and where each block lies."""
     with open_ranges(name) as file:
-        return [(key.encode(), offset, length)
-                for key, offset, length in json.loads(bytes(read_range(file, 0, file.size())))]
+        entries = json.loads(bytes(read_range(file, 0, file.size())))
+    return [key.encode() for key, *_ in entries], [(offset, length) for _, offset, length in entries]
 
 
 def _blocks_of(key: bytes, archive: Archive) -> Iterator[tuple[str, int, int]]:
-    """Blocks that may hold ``key``: those from the last that starts before it to the last that starts with it."""
-    for first, last, blocks, names in archive.parts:
-        if first.encode() <= key <= last.encode():
-            directory = _directory(names)
-            starts = [entry[0] for entry in directory]
-            for entry in directory[max(bisect_left(starts, key) - 1, 0):bisect_right(starts, key)]:
-                yield blocks, entry[1], entry[2]
+    """Blocks that may hold ``key``: those from the last that starts before it to the last that starts with it.
+
+    Both levels are searched by bisection: the parts of the index, then the directory of each part found.
+    """
+    for *_, blocks, names in archive.parts[bisect_left(archive.lasts, key):bisect_right(archive.firsts, key)]:
+        starts, places = _directory(names)
+        for offset, length in places[max(bisect_left(starts, key) - 1, 0):bisect_right(starts, key)]:
+            yield blocks, offset, length
 
 
 def look_up(archive: Archive, keys: DataFrame) -> DataFrame:
@@ -192,7 +203,13 @@ def look_up(archive: Archive, keys: DataFrame) -> DataFrame:
 
 def read_records(captures: DataFrame) -> DataFrame:
     """The records at the given places, read in file order: one row each, payload length and digest in full
-    also for revisits, ``refers_to`` null for responses.  The digest of a response is computed from what was read."""
+    also for revisits, ``refers_to`` null for responses.  The digest of a response is computed from what was read.
+
+    The number of tasks follows from the bytes to read, not from the few that say where they lie."""
+    captures = stored(captures.select("file", "offset", "length"), "captures-to-read")
+    size = captures.agg(F.sum("length")).first()[0] or 0
+    tasks = max(captures.sparkSession.sparkContext.defaultParallelism, -(-size // READ_BYTES))
+
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = []
@@ -200,11 +217,12 @@ def read_records(captures: DataFrame) -> DataFrame:
                 with open_ranges(name) as file:
                     for offset, length in zip(rows["offset"], rows["length"]):
                         head, size, payload = _parse(gzip.decompress(read_range(file, offset, length)))
-                        page, kind = int(head["warc-record-id"][10:-1]), head["warc-type"]
+                        page, kind = head["warc-record-id"][10:-1], head["warc-type"]
                         digest = _digest(payload) if kind == "response" else head["warc-payload-digest"][5:]
-                        refers_to = int(head["warc-refers-to"][10:-1]) if kind == "revisit" else None
-                        found.append((page, head["warc-target-uri"], size, digest, kind, refers_to))
-            yield pd.DataFrame(found, columns=[c.split()[0] for c in RECORD.split(", ")]).astype({"refers_to": "Int64"})
+                        refers_to = head["warc-refers-to"][10:-1] if kind == "revisit" else None
+                        found.append((page or None, head["warc-target-uri"], size, digest, kind, refers_to))
+            yield pd.DataFrame(found, columns=[c.split()[0] for c in RECORD.split(", ")])
 
-    return (captures.select("file", "offset", "length").repartitionByRange("file", "offset")
-            .sortWithinPartitions("file", "offset").mapInPandas(read, RECORD))
+    ids = {name: F.col(name).cast("long") for name in ("page_id", "refers_to")}
+    return (captures.repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset")
+            .mapInPandas(read, RECORD).withColumns(ids))
