@@ -29,7 +29,7 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of near duplicates."""
+    """The first document of each group of near duplicates.  Rows that repeat its id stay with it."""
     groups = near_duplicates.near_duplicates(docs)
     return docs.join(groups.where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
