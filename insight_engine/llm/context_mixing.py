@@ -34,10 +34,13 @@ LIMIT, STEPS = 12.0, 24
 
 
 def grams(codes: np.ndarray, start: int, end: int) -> np.ndarray:
-    """The bytes from ``start`` to ``end``, each with the ``REACH`` bytes before it in one number, the last lowest."""
+    """The bytes from ``start`` to ``end``, each with the ``REACH`` bytes before it in one number.
+
+    The byte itself is lowest, and the one just before it highest.  So sorted grams with long common contexts are neighbours.
+    """
     out = np.zeros(end - start, np.uint64)
     for back in range(CONTEXTS):
-        out |= codes[start - back:end - back].astype(np.uint64) << np.uint64(8 * back)
+        out |= codes[start - back:end - back].astype(np.uint64) << np.uint64(8 * (-back % CONTEXTS))
     return out
 
 
@@ -62,24 +65,29 @@ def byte_code(counts: np.ndarray) -> ByteCode:
                 paths[byte].insert(0, (node, bit))
         heapq.heappush(heap, (n + m, 255 + node, zero + one))
     length = np.array([len(path) for path in paths])
-    nodes, bits = np.zeros((256, length.max()), np.uint64), np.zeros((256, length.max()), np.int64)
+    nodes, bits = np.zeros((2, 256, length.max()), np.int64)
     for byte, path in enumerate(paths):
         nodes[byte, :len(path)], bits[byte, :len(path)] = zip(*path)
     return ByteCode(length, nodes, bits)
 
 
 def decisions(found: np.ndarray, code: ByteCode) -> Iterator[tuple[np.ndarray, list[np.ndarray], np.ndarray]]:
-    """For each place in the code: which grams have a bit there, their table slots by context length, and the bits."""
+    """For each place in the code: which grams have a bit there, their table slots by context length, and the bits.
+
+    The nodes of a context lie within 256 slots of each other, so that they are near in memory too.
+    """
     byte, before = (found & np.uint64(255)).astype(np.int64), found >> np.uint64(8)
-    keys = [mixed((before & np.uint64((1 << 8 * size) - 1)) * np.uint64(8) + np.uint64(size)) for size in range(CONTEXTS)]
+    bases = [(mixed((before >> np.uint64(8 * (REACH - size))) * np.uint64(8) + np.uint64(size)) >> np.uint64(64 - SLOT_BITS))
+             .astype(np.int64) + (size << SLOT_BITS) for size in range(CONTEXTS)]
     at = np.arange(len(found))
     for step in range(code.nodes.shape[1]):
-        at = at[code.length[byte[at]] > step]
+        has = code.length[byte] > step
+        if not has.all():
+            at, byte, bases = at[has], byte[has], [base[has] for base in bases]
         if not len(at):
             return
-        node = code.nodes[byte[at], step] * np.uint64(0x9E3779B97F4A7C15)
-        yield (at, [((key[at] + node) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
-                    + (size << SLOT_BITS) for size, key in enumerate(keys)], code.bits[byte[at], step])
+        node = code.nodes[byte, step]
+        yield at, [base ^ node for base in bases], code.bits[byte, step]
 
 
 def _chance(x: np.ndarray) -> np.ndarray:
@@ -118,7 +126,7 @@ class Mixer:
         inputs, known, longest = [], np.zeros(len(slots[0]), np.uint8), np.zeros(len(slots[0]), np.uint8)
         for at in slots:
             if own is None:
-                odds, level = (table[at] for table in self._fixed)
+                odds, level = (table.take(at) for table in self._fixed)
             else:
                 zeros = np.maximum(self.seen[0][at].astype(np.float32) - (own == 0), 0)
                 ones = np.maximum(self.seen[1][at].astype(np.float32) - (own == 1), 0)
@@ -144,7 +152,7 @@ class Mixer:
         refined = self.refined.reshape(-1)
         for start in range(0, len(sample), together):
             some = sample[start:start + together]
-            last = (some >> np.uint64(8) & np.uint64(255)).astype(np.int64)
+            last = (some >> np.uint64(8 * REACH)).astype(np.int64)
             for at, slots, bits in decisions(some, self.code):
                 inputs, gate = self._inputs(slots, bits)
                 x = self._mix(inputs, gate)
@@ -163,7 +171,7 @@ class Mixer:
     def cost(self, found: np.ndarray) -> np.ndarray:
         """Bits of information in the last byte of each gram, given those before it."""
         out, refined = np.zeros(len(found)), self.refined.reshape(-1)
-        last = (found >> np.uint64(8) & np.uint64(255)).astype(np.int64)
+        last = (found >> np.uint64(8 * REACH)).astype(np.int64)
         for at, slots, bits in decisions(found, self.code):
             inputs, gate = self._inputs(slots)
             x = self._mix(inputs, gate)
