@@ -7,7 +7,7 @@ bounding box comes at least that close.  Points at the same place share one sear
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from insight_engine.session import saved
 
+Measure = Callable[[np.ndarray], np.ndarray]
+
 SAMPLE_ROWS = 100_000
 """Bound on the sampled places from which the planes are chosen.  They affect cell sizes, not results."""
 
@@ -25,7 +27,11 @@ CELL_ROWS, MOST_CELLS = 4_000, 1 << 16
 VISITORS = 50_000
 """Places that search a foreign cell in one task; more are split over several."""
 
-DIGITS = 6
+
+
+def straight_line(apart: np.ndarray) -> np.ndarray:
+    """The distance itself, rounded to 6 decimals."""
+    return np.round(apart, 6)
 
 
 def _planes(sample: np.ndarray, cells: int) -> list[tuple[int, float]]:
@@ -39,6 +45,9 @@ def _planes(sample: np.ndarray, cells: int) -> list[tuple[int, float]]:
         for part in parts:
             wide = int(np.argmax(np.ptp(part, axis=0))) if len(part) else 0
             value = float(np.median(part[:, wide])) if len(part) else 0.0
+            below = part[part[:, wide] < value, wide]
+            if len(below) and value == part[:, wide].max():  # most places share the largest value: cut beneath it
+                value = float(below.max())
             planes.append((wide, value))
             halves += [part[part[:, wide] <= value], part[part[:, wide] > value]]
         parts = halves
@@ -59,13 +68,13 @@ def _matrix(rows: pd.Series, width: int) -> np.ndarray:
     return np.array(rows.tolist(), float).reshape(-1, width)
 
 
-def _search(queries: np.ndarray, places: np.ndarray, ids: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def _search(queries: np.ndarray, places: np.ndarray, ids: np.ndarray, k: int, measure: Measure) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each query: the first ``k`` ids by rounded distance, then id, with their distances."""
     by_id = np.argsort(ids, kind="stable")
     places, ids = places[by_id], ids[by_id]
     step = max(1, 2_000_000 // max(places.size, 1))
     for start in range(0, len(queries), step):
-        apart = np.round(np.sqrt(((queries[start:start + step, None] - places) ** 2).sum(axis=2)), DIGITS)
+        apart = measure(np.sqrt(((queries[start:start + step, None] - places) ** 2).sum(axis=2)))
         furthest = np.partition(apart, min(k, apart.shape[1]) - 1, axis=1)[:, min(k, apart.shape[1]) - 1]
         for i, row in enumerate(apart):
             near = np.flatnonzero(row <= furthest[i])
@@ -73,11 +82,13 @@ def _search(queries: np.ndarray, places: np.ndarray, ids: np.ndarray, k: int) ->
             yield start + i, ids[near], row[near]
 
 
-def nearest_neighbours(points: DataFrame, key: str, columns: Sequence[str], k: int, cell_rows: int = CELL_ROWS) -> DataFrame:
+def nearest_neighbours(points: DataFrame, key: str, columns: Sequence[str], k: int, cell_rows: int = CELL_ROWS,
+                       measure: Measure = straight_line) -> DataFrame:
     """The ``k`` nearest other points of every point: ``key``, ``rank`` (from 1), ``neighbour`` and ``distance``.
 
-    Distances are Euclidean over ``columns``, rounded to 6 decimals; ties are broken by the smaller key.  Keys are unique
-    whole numbers, and columns hold no nulls.  Fewer than ``k`` other points give fewer rows.
+    ``measure`` turns Euclidean distances over ``columns`` into those reported; it never falls as they grow, and points
+    that it puts at an infinite distance are no neighbours.  Ties are broken by the smaller key.  Keys are unique whole
+    numbers, and columns hold no nulls.  Fewer than ``k`` other points give fewer rows.
     """
     width = len(columns)
     place = F.array(*[F.col(c).cast("double") + 0.0 for c in columns])
@@ -106,7 +117,7 @@ def nearest_neighbours(points: DataFrame, key: str, columns: Sequence[str], k: i
     def look(queries: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
         out = []
         if len(queries) and len(members):
-            for i, ids, apart in _search(_matrix(queries["place"], width), _matrix(members["place"], width), members["id"].to_numpy(), k + 1):
+            for i, ids, apart in _search(_matrix(queries["place"], width), _matrix(members["place"], width), members["id"].to_numpy(), k + 1, measure):
                 out.append((queries["id"].iat[i], queries["place"].iat[i], [{"distance": d, "id": j} for d, j in zip(apart, ids)]))
         return pd.DataFrame(out, columns=["query", "place", "neighbours"])
 
@@ -115,9 +126,10 @@ def nearest_neighbours(points: DataFrame, key: str, columns: Sequence[str], k: i
         for batch in batches:
             near, at = [], _matrix(batch["place"], width)
             for i, (own, neighbours) in enumerate(zip(batch["own"], batch["neighbours"])):
-                reach = neighbours[k]["distance"] + 10.0 ** -DIGITS if len(neighbours) > k else np.inf
+                reach = neighbours[k]["distance"] if len(neighbours) > k else np.inf
                 gap = np.maximum(np.maximum(low - at[i], at[i] - high), 0)
-                near.append(cells[(np.sqrt((gap ** 2).sum(axis=1)) <= reach) & (cells != own)])
+                least = measure(np.sqrt((gap ** 2).sum(axis=1)) * (1 - 1e-12))  # less what sums may lose in rounding
+                near.append(cells[(least <= reach) & np.isfinite(least) & (cells != own)])
             times = [len(c) for c in near]
             yield pd.DataFrame({"id": np.repeat(batch["query"].to_numpy(), times), "place": batch["place"].repeat(times).to_numpy(),
                                 "cell": np.concatenate([np.zeros(0, np.int64), *near])})
@@ -134,7 +146,7 @@ def nearest_neighbours(points: DataFrame, key: str, columns: Sequence[str], k: i
     away = guests.groupBy("cell", "part").cogroup(hosts.groupBy("cell", "part")).applyInPandas(look, found)
     merged = (home.unionByName(away).groupBy("query", "place")
               .agg(F.slice(F.array_sort(F.flatten(F.collect_list("neighbours"))), 1, k + 1).alias("neighbours")))
-    others = F.slice(F.filter("neighbours", lambda other: other["id"] != F.col("id")), 1, k)
+    others = F.slice(F.filter("neighbours", lambda other: (other["id"] != F.col("id")) & (other["distance"] < float("inf"))), 1, k)
     return (rows.join(merged, "place").select("id", F.posexplode(others).alias("at", "other"))
             .select(F.col("id").alias(key), (F.col("at") + 1).cast("long").alias("rank"), F.col("other.id").alias("neighbour"),
                     F.col("other.distance").alias("distance")))

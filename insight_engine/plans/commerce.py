@@ -24,6 +24,7 @@ from insight_engine.functions.expressions import (
     MONEY_SUM_TYPE, day_gap, month_start, percent, round_half_away, safe_ratio,
 )
 from insight_engine.operators import customers as cust
+from insight_engine.operators.pairs import pair_counts
 from insight_engine.operators.ranking import top_n, where_if
 from insight_engine.operators.reshape import whole_table
 from insight_engine.session import saved
@@ -436,26 +437,15 @@ def filtered_products(items: DataFrame, products: DataFrame, translation: DataFr
     )
 
 
-BASKET_PART = 64
-
-
 def categories_bought_together(items: DataFrame, products: DataFrame, translation: DataFrame) -> DataFrame:
     """Pairs of categories found in one order, with their lift: how much more often than chance they meet.
 
-    An order counts once for each category and pair.  The categories of an order are dealt into parts of about
-    ``BASKET_PART``, and parts are paired with each other, so that a very large order is worked on in many places.
+    An order counts once for each category and pair.
     """
     category = F.coalesce("category", F.lit("unknown"))
     held = saved(items.join(english_category(products, translation).select("product_id", "category"), "product_id")
                  .select("order_id", category.alias("category")).distinct(), "order-categories")
-    parts = held.groupBy("order_id").agg(F.ceil(F.count(F.lit(1)) / BASKET_PART).alias("parts"), F.count(F.lit(1)).alias("n")) \
-        .where(F.col("n") > 1).drop("n")
-    dealt = held.join(parts, "order_id").withColumn("part", F.pmod(F.xxhash64("category"), "parts"))
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
-    left = dealt.select("order_id", F.col("category").alias("category_a"), F.col("part").alias("part_a"), other.alias("part_b"))
-    right = dealt.select("order_id", F.col("category").alias("category_b"), other.alias("part_a"), F.col("part").alias("part_b"))
-    together = (left.join(right, ["order_id", "part_a", "part_b"]).where(F.col("category_a") < F.col("category_b"))
-                .groupBy("category_a", "category_b").agg(F.count(F.lit(1)).alias("orders_together")))
+    together = pair_counts(held, "order_id", "category").toDF("category_a", "category_b", "orders_together")
     alone = held.groupBy("category").agg(F.count(F.lit(1)).alias("orders"))
     orders = held.agg(F.count_distinct("order_id")).scalar()
     return (together.join(alone.select(F.col("category").alias("category_a"), F.col("orders").alias("orders_a")), "category_a")

@@ -219,3 +219,47 @@ SELECT order_id, order_status, due::DOUBLE AS items_total, paid::DOUBLE AS paid_
 FROM i FULL JOIN p USING (order_id) LEFT JOIN shop_orders USING (order_id)
 WHERE coalesce(paid, 0) != coalesce(due, 0)
 """
+
+ORDER_MART = """
+WITH i AS (SELECT order_id, count(*) AS items, sum(price::DECIMAL(28, 8)) AS revenue, sum(freight_value::DECIMAL(28, 8)) AS freight
+           FROM order_items GROUP BY 1),
+p AS (SELECT order_id, sum(payment_value::DECIMAL(28, 8)) AS paid FROM order_payments GROUP BY 1),
+r AS (SELECT order_id, avg(review_score) AS score FROM (SELECT DISTINCT order_id, review_id, review_score FROM order_reviews) GROUP BY 1)
+SELECT o.order_id, order_status, order_purchase_timestamp, customer_unique_id, customer_state, coalesce(items, 0) AS items,
+       coalesce(revenue, 0)::DOUBLE AS item_revenue, coalesce(freight, 0)::DOUBLE AS freight_total, coalesce(paid, 0)::DOUBLE AS paid_total,
+       score AS review_score, order_delivered_customer_date::DATE - order_purchase_timestamp::DATE AS delivery_days,
+       order_delivered_customer_date > order_estimated_delivery_date AS delivered_late
+FROM shop_orders o LEFT JOIN shop_customers USING (customer_id) LEFT JOIN i USING (order_id) LEFT JOIN p USING (order_id)
+LEFT JOIN r USING (order_id)
+"""
+
+COMPLAINT_WORDS = r"""
+WITH reviews AS (
+    SELECT DISTINCT review_id, order_id, review_score <= 2 AS poor, review_comment_title AS title, review_comment_message AS message
+    FROM order_reviews WHERE review_comment_title IS NOT NULL OR review_comment_message IS NOT NULL),
+totals AS (SELECT count(*) FILTER (poor) AS all_poor, count(*) FILTER (NOT poor) AS all_other FROM reviews),
+words AS (
+    SELECT DISTINCT review_id, order_id, poor, lower(unnest(regexp_extract_all(concat(title, '|', message), '[\p{L}\p{M}]+'))) AS word FROM reviews),
+counts AS (SELECT word, count(*) FILTER (poor) AS a, count(*) FILTER (NOT poor) AS b FROM words GROUP BY 1),
+spreads AS (
+    SELECT *, (a + b) / (all_poor + all_other) AS p FROM counts, totals)
+SELECT word, a AS poor_reviews, b AS other_reviews,
+       round((a / nullif(all_poor, 0) - b / nullif(all_other, 0))
+             / nullif(sqrt(p * (1 - p) * (1 / nullif(all_poor, 0) + 1 / nullif(all_other, 0))), 0), 6) AS z_score
+FROM spreads ORDER BY z_score DESC NULLS LAST, word
+"""
+
+DELIVERY_PROMISE_BACKTEST = """
+WITH days AS (
+    SELECT order_id, customer_state AS state, order_purchase_timestamp::DATE AS bought, order_delivered_customer_date::DATE AS arrived,
+           order_estimated_delivery_date::DATE AS promised
+    FROM shop_orders JOIN shop_customers USING (customer_id)
+    WHERE order_status = 'delivered' AND order_delivered_customer_date IS NOT NULL),
+past AS (
+    SELECT p.state, p.bought, list_sort(list(d.arrived - d.bought)) AS taken
+    FROM (SELECT DISTINCT state, bought FROM days) p JOIN days d
+    ON d.state = p.state AND d.arrived BETWEEN p.bought - 90 AND p.bought - 1 GROUP BY 1, 2)
+SELECT order_id, state, arrived - bought AS actual_days, promised - bought AS shown_days,
+       CASE WHEN len(taken) >= 30 THEN taken[(95 * len(taken) + 99) // 100] END AS learned_days
+FROM days LEFT JOIN past USING (state, bought)
+"""

@@ -7,11 +7,13 @@ out of every rating average.  Costs are compared as given, in local currency.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from insight_engine.functions.expressions import list_tokens, pearson, round_half_away
-from insight_engine.operators.ranking import top_n, where_if
+from insight_engine.operators.neighbours import nearest_neighbours
+from insight_engine.operators.ranking import global_positions, top_n, where_if
 from insight_engine.sources.tables import read_table
 
 
@@ -133,6 +135,39 @@ def filtered_restaurants(restaurants: DataFrame, city: str | None = None, min_ra
                           F.col("restaurant_id").asc_nulls_last()], n)
 
 
+EARTH_RADIUS_KM = 6371.0
+
+
+def great_circle_km(chord: np.ndarray) -> np.ndarray:
+    """Kilometres over the ground between places whose straight line through the earth is ``chord``, to 3 decimals.
+
+    Longer lines than the earth's diameter come from places that are not compared; they are infinite.
+    """
+    half = chord / (2 * EARTH_RADIUS_KM)
+    ground = np.round(2 * EARTH_RADIUS_KM * np.arcsin(np.minimum(half, 1)), 3)
+    return np.where(half > 1.001, np.inf, ground)
+
+
+def nearest_by_cuisine(restaurants: DataFrame) -> DataFrame:
+    """For every restaurant with a known place and each of its cuisines, the nearest other restaurant that serves it.
+
+    Each cuisine gets a layer of its own, further from the next than the earth is wide, so that one search in space
+    serves all cuisines, rare or common.  Ties go to the smaller restaurant id.
+    """
+    known = F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180) & ~((F.col("latitude") == 0) & (F.col("longitude") == 0))
+    lat, lon = F.radians("latitude"), F.radians("longitude")
+    served = (restaurants.where(known).select(
+        "restaurant_id", (EARTH_RADIUS_KM * F.cos(lat) * F.cos(lon)).alias("x"), (EARTH_RADIUS_KM * F.cos(lat) * F.sin(lon)).alias("y"),
+        (EARTH_RADIUS_KM * F.sin(lat)).alias("z"), F.explode(F.array_distinct(list_tokens("cuisines"))).alias("cuisine")).where("cuisine != ''"))
+    layers = global_positions(served.select("cuisine").distinct(), [F.col("cuisine")], "layer")
+    placed = global_positions(served.join(layers.withColumn("layer", F.col("layer") * 10 * EARTH_RADIUS_KM), "cuisine"),
+                              [F.col("restaurant_id"), F.col("cuisine")], "place")
+    found = nearest_neighbours(placed, "place", ["x", "y", "z", "layer"], 1, measure=great_circle_km)
+    other = placed.select(F.col("place").alias("neighbour"), F.col("restaurant_id").alias("nearest_restaurant_id"))
+    return (placed.select("place", "restaurant_id", "cuisine").join(found.join(other, "neighbour"), "place", "left")
+            .select("restaurant_id", "cuisine", "nearest_restaurant_id", F.col("distance").alias("distance_km")))
+
+
 # ---------------------------------------------------------------- jobs over a data folder
 
 def _r(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,3 +220,7 @@ def run_city_options(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_filtered_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
     return filtered_restaurants(_r(spark, data_dir))
+
+
+def run_nearest_by_cuisine(spark: SparkSession, data_dir: str) -> DataFrame:
+    return nearest_by_cuisine(read_table(spark, data_dir, "restaurants"))

@@ -80,3 +80,16 @@ SELECT restaurant_id, restaurant_name, city, cuisines, average_cost_for_two AS c
        aggregate_rating AS rating, votes
 FROM restaurants ORDER BY rating DESC, votes DESC, restaurant_id LIMIT 200
 """
+
+NEAREST_BY_CUISINE = f"""
+WITH places AS (
+    SELECT DISTINCT restaurant_id, radians(latitude) AS lat, radians(longitude) AS lon,
+           trim(unnest(string_split(cuisines, ',')), {WHITE_SPACE_SQL}) AS cuisine
+    FROM restaurants WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 AND NOT (latitude = 0 AND longitude = 0)),
+pairs AS (
+    SELECT a.restaurant_id, a.cuisine, b.restaurant_id AS other,
+           round(2 * 6371 * asin(least(1, sqrt(sin((b.lat - a.lat) / 2) ** 2 + cos(a.lat) * cos(b.lat) * sin((b.lon - a.lon) / 2) ** 2))), 3) AS km
+    FROM places a LEFT JOIN places b ON a.cuisine = b.cuisine AND a.restaurant_id <> b.restaurant_id WHERE a.cuisine <> '')
+SELECT restaurant_id, cuisine, other AS nearest_restaurant_id, km AS distance_km FROM pairs
+QUALIFY row_number() OVER (PARTITION BY restaurant_id, cuisine ORDER BY km, other) = 1
+"""

@@ -117,3 +117,22 @@ filled AS (SELECT product_card_id, week, CASE WHEN week <= (SELECT max(week) FRO
 SELECT product_card_id, week, units, CASE WHEN row_number() OVER w > 4 THEN avg(units) OVER (w ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING) END
   AS forecast_units FROM filled WINDOW w AS (PARTITION BY product_card_id ORDER BY week)
 """
+
+PRODUCT_RECOMMENDATIONS = """
+WITH bought AS (
+    SELECT DISTINCT order_customer_id AS customer_id, product_card_id AS product FROM shipments
+    WHERE order_customer_id IS NOT NULL AND product_card_id IS NOT NULL),
+buyers AS (SELECT product, count(*) AS n FROM bought GROUP BY 1),
+similar_products AS (
+    SELECT a.product, b.product AS other, count(*) / sqrt(any_value(x.n) * any_value(y.n)) AS similarity
+    FROM bought a JOIN bought b ON a.customer_id = b.customer_id AND a.product <> b.product
+    JOIN buyers x ON x.product = a.product JOIN buyers y ON y.product = b.product GROUP BY 1, 2),
+scores AS (
+    SELECT customer_id, other AS product, round(sum(similarity), 6) AS score FROM bought JOIN similar_products USING (product) GROUP BY 1, 2),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, product) AS rank
+    FROM scores ANTI JOIN bought USING (customer_id, product) WHERE score > 0)
+SELECT customer_id, rank, product AS product_card_id, product_name, score
+FROM ranked JOIN (SELECT product_card_id AS product, min(product_name) AS product_name FROM shipments GROUP BY 1) USING (product)
+WHERE rank <= 10
+"""

@@ -166,6 +166,22 @@ def _load_log(warehouse_dir: str) -> str:
     return f"{warehouse_dir.rstrip('/')}/_loads"
 
 
+def write_snapshot(spark: SparkSession, frames: Mapping[str, DataFrame], warehouse_dir: str,
+                   partition_by: Mapping[str, Sequence[str]] = {}) -> str:
+    """Write the tables as the warehouse's new content, in place of its earlier one, and return their folder.
+
+    Readers see the earlier tables until the last new one is complete.
+    """
+    snapshot_id = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    snapshot = f"{warehouse_dir.rstrip('/')}/snapshots/{snapshot_id}"
+    for name, df in frames.items():
+        write_table(df, f"{snapshot}/{name}", partition_by.get(name, ()))
+    spark.createDataFrame([(snapshot_id, snapshot, list(frames))],
+                          "snapshot_id string, path string, tables array<string>") \
+        .coalesce(1).write.mode("append").json(_load_log(warehouse_dir))
+    return snapshot
+
+
 def refresh_warehouse(spark: SparkSession, manifest: Mapping[str, str], warehouse_dir: str,
                       schemas: Mapping[str, str] = TABLE_SCHEMAS, partition_by: Mapping[str, Sequence[str]] = {},
                       multiline: Sequence[str] = FREE_TEXT_TABLES) -> DataFrame:
@@ -188,13 +204,7 @@ def refresh_warehouse(spark: SparkSession, manifest: Mapping[str, str], warehous
             missing.append(f"{name} ({path})")
     if missing:
         raise MissingSourceError(f"warehouse sources missing: {', '.join(missing)}")
-    snapshot_id = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-    snapshot = f"{warehouse_dir.rstrip('/')}/snapshots/{snapshot_id}"
-    for name, df in frames.items():
-        write_table(df, f"{snapshot}/{name}", partition_by.get(name, ()))
-    spark.createDataFrame([(snapshot_id, snapshot, list(manifest))],
-                          "snapshot_id string, path string, tables array<string>") \
-        .coalesce(1).write.mode("append").json(_load_log(warehouse_dir))
+    snapshot = write_snapshot(spark, frames, warehouse_dir, partition_by)
     return row_counts(spark, {name: f"{snapshot}/{name}" for name in manifest})
 
 

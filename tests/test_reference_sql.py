@@ -6,8 +6,8 @@ from __future__ import annotations
 import pytest
 
 from insight_engine.plans import (
-    catalog, catalog_sql, commerce, commerce_sql, dining, dining_sql, player_models, players, players_sql,
-    profiles, profiles_sql, supply, supply_sql,
+    catalog, catalog_sql, commerce, commerce_sql, dining, dining_sql, marketplace_orders, player_models, players,
+    players_sql, profiles, profiles_sql, recommendations, supply, supply_sql,
 )
 from tests.compare import assert_same, duckdb_over
 from tests.conftest import data_dir
@@ -94,6 +94,12 @@ CASES = {
     "commerce_payment_reconciliation": (commerce.run_payment_reconciliation, commerce_sql.PAYMENT_RECONCILIATION),
     "players_similar_players": (player_models.run_similar_players, players_sql.SIMILAR_PLAYERS),
     "supply_weekly_demand_forecast": (supply.run_weekly_demand_forecast, supply_sql.WEEKLY_DEMAND_FORECAST),
+    "commerce_order_mart": (marketplace_orders.run_order_mart, commerce_sql.ORDER_MART),
+    "commerce_complaint_words": (marketplace_orders.run_complaint_words, commerce_sql.COMPLAINT_WORDS),
+    "commerce_delivery_promise_backtest": (marketplace_orders.run_delivery_promise_backtest,
+                                           commerce_sql.DELIVERY_PROMISE_BACKTEST),
+    "supply_product_recommendations": (recommendations.run_product_recommendations, supply_sql.PRODUCT_RECOMMENDATIONS),
+    "dining_nearest_by_cuisine": (dining.run_nearest_by_cuisine, dining_sql.NEAREST_BY_CUISINE),
     "profile_null_counts": (profiles.run_profile_null_counts, profiles_sql.NULL_COUNTS),
     "profile_sentinel_share": (profiles.run_profile_sentinel_share, profiles_sql.SENTINEL_SHARE),
     "profile_value_counts": (profiles.run_profile_value_counts, profiles_sql.VALUE_COUNTS),

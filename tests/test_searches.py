@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from insight_engine.operators import ml, neighbours, quantiles
+from insight_engine.operators import ml, neighbours, pairs, quantiles
 from insight_engine.plans import catalog, commerce, supply, supply_models
 
 
@@ -58,7 +58,7 @@ def test_a_small_distant_group_gets_its_own_centre(spark):
 
 
 def test_large_orders_are_split_and_count_once_per_pair(spark, monkeypatch):
-    monkeypatch.setattr(commerce, "BASKET_PART", 3)
+    monkeypatch.setattr(pairs, "PART", 3)
     names = [f"c{i:02}" for i in range(20)]
     products = spark.createDataFrame([(n, n) for n in names] + [("x", None)], "product_id string, product_category_name string")
     translation = spark.createDataFrame([("c00", "a shelf")], "product_category_name string, product_category_name_english string")
