@@ -6,8 +6,8 @@ cut into overlapping windows of a fixed multiple of that size.  A window that ho
 item is then similar enough for a shared MinHash value to be all but certain.  Candidates are
 verified by exact containment of the item's shingles in the whole document.
 
-Documents are read once and never shuffled: the signatures of the items travel to them, in blocks
-of a bounded number of items.
+Documents are never shuffled: the signatures of the items travel to them, in blocks of a bounded
+number of items.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from insight_engine.llm.stored_tables import stored
 from insight_engine.llm.text_hashing import shingles
 
 HASHES = 72
@@ -115,10 +116,11 @@ def find_contained(docs: DataFrame, items: DataFrame, key: str = "doc_id", text:
 
     Returns ``key``, ``item``, ``item_shingles``, ``shared_shingles`` and ``containment``.  Shingles are runs of five
     words, A-Z lower-cased; an item with fewer words is a single run, found only in an equally short text.  Null and
-    empty items match nothing.  A document or an item that is repeated gives a row for each copy.
+    empty items match nothing.  A document or an item that is repeated gives a row for each copy.  The documents are
+    read once for every ``BLOCK_ITEMS`` items, of which one block at a time is in memory.
     """
     blocks = items.count() // BLOCK_ITEMS + 1
-    block = F.pmod(F.xxhash64(item_text), F.lit(blocks))
+    block = F.pmod(F.xxhash64(item, item_text), F.lit(blocks))
     kind = {f.name: f.dataType.simpleString() for f in (docs.schema[key], items.schema[item])}
     schema = f"`{key}` {kind[key]}, `{item}` {kind[item]}, item_shingles long, shared_shingles long"
 
@@ -132,7 +134,9 @@ def find_contained(docs: DataFrame, items: DataFrame, key: str = "doc_id", text:
                          for hit in index.value.search(body)]
                 yield pd.DataFrame(found, columns=[key, item, "item_shingles", "shared_shingles"])
 
-        return docs.select(key, text).mapInPandas(search, schema)
+        found = stored(docs.select(key, text).mapInPandas(search, schema), "contained-items")
+        index.destroy()
+        return found
 
     pairs = reduce(DataFrame.unionByName, [searched(n) for n in range(blocks)])
     return pairs.withColumn("containment", F.col("shared_shingles") / F.col("item_shingles"))

@@ -76,7 +76,9 @@ def test_toxicity_separates_held_out_texts(spark):
     assert 0 < len(model.weights) < 200
 
 
-def test_contained_items_equal_a_plain_search(spark, docs):
+@pytest.mark.parametrize("block", [20_000, 40])
+def test_contained_items_equal_a_plain_search(spark, docs, monkeypatch, block):
+    monkeypatch.setattr(decontamination, "BLOCK_ITEMS", block)
     long = odd_documents()[9][1].split()
     items = [(1, " ".join(long[9000:9030])), (2, " ".join(long[:9]).upper()), (3, sentence(1, 60)), (4, None), (5, ""), (6, "one"),
              (7, " ".join(long[19_960:] + ["other"] * 3)), (8, " ".join(long[50:60]) + " " + sentence(77, 30)), (6, "one")]
