@@ -76,7 +76,7 @@ def test_toxicity_separates_held_out_texts(spark):
     assert 0 < len(model.weights) < 200
 
 
-@pytest.mark.parametrize("block", [20_000, 40])
+@pytest.mark.parametrize("block", [20_000, 4])
 def test_contained_items_equal_a_plain_search(spark, docs, monkeypatch, block):
     monkeypatch.setattr(decontamination, "BLOCK_ITEMS", block)
     long = odd_documents()[9][1].split()
