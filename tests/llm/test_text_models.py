@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from insight_engine.llm import embedding_whitening, language_model, periodic_runs
+from insight_engine.llm import context_mixing, embedding_whitening, language_model, periodic_runs
 from tests.llm.plain import SCHEMA, odd_documents, sentence, words
 
 
@@ -118,6 +118,17 @@ def test_chances_of_all_bytes_add_up_to_one_and_seen_text_is_likelier(spark):
     assert bits[0] / size[0] < 0.5 * bits[1] / size[1] and size[2] == 1
 
 
+def test_every_byte_teaches_the_mixing_weights(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "LESSON", 20_000)
+    rows = spark.createDataFrame([(i, sentence(i, 20)) for i in range(1500)], "id long, text string").repartition(4)
+    taken, take = {}, context_mixing.Mixer.take
+    monkeypatch.setattr(context_mixing.Mixer, "take", lambda mixer, lessons: (taken.update(lessons), take(mixer, lessons))[1])
+    mixer = language_model.fit_language_model(rows, "text").mixer
+    codes = np.frombuffer("".join(" ".join(sentence(i, 20).lower().split()) + "\n" for i in range(1500)).encode(), np.uint8)
+    met = sum(lesson[context_mixing.CONTEXTS:].reshape(2, -1)[0].sum() for lesson in taken.values())
+    assert met == mixer.code.length[codes].sum()
+
+
 def test_scores_without_a_corpus(docs):
     nothing = docs.where("false")
     model, counts = language_model.fit_language_model(nothing, "text"), language_model.count_words(nothing, "text")
