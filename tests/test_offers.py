@@ -68,6 +68,22 @@ def test_recommendations_split_popular_products(spark, monkeypatch):
     assert got == want
 
 
+def test_only_the_best_candidates_of_each_block_are_handed_on(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "BUYERS", 7)
+    monkeypatch.setattr(recommendations, "PAIRS", 60)
+    draw = random.Random(5)
+    held = {c: draw.sample(range(20), draw.randint(1, 6)) for c in range(40)}
+    units = {(p, q): draw.randint(1, 9) * 10 ** 11 for p in range(20) for q in range(20) if p != q}
+    bought = spark.createDataFrame([(c, p) for c, products in held.items() for p in products], "customer_id long, product long")
+    similar = spark.createDataFrame([(p, q, u) for (p, q), u in units.items()], "product long, other long, units long")
+    got = {}
+    for r in recommendations.best_candidates(bought, similar, 2).collect():
+        got.setdefault(r["customer_id"], []).append((-r["millionths"], r["product"]))
+    for c, products in held.items():
+        want = sorted((-sum(units[p, q] for p in products) // 10 ** 6, q) for q in range(20) if q not in products)
+        assert sorted(got[c])[:2] == want[:2] and len(got[c]) <= 2 * 7
+
+
 def test_promises_learn_from_earlier_deliveries_only(spark, scratch):
     day = dt.datetime(2020, 1, 1, 23)
     rows = [(f"o{i:02}", f"c{i:02}", "delivered", day, day + dt.timedelta(i % 20 + 1), day + dt.timedelta(30)) for i in range(40)]
