@@ -145,6 +145,20 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, docs, tokenizer):
         start += len(ids)
 
 
+def test_known_words_are_not_encoded_anew_for_other_marks_or_lines(tokenizer, monkeypatch):
+    from tokenizers import Tokenizer
+    encoded, encode = [], token_files.Encoder._encode
+    monkeypatch.setattr(token_files.Encoder, "_encode", lambda self, texts: (encoded.extend(texts), encode(self, texts))[1])
+    encoder, plain = token_files.Encoder(tokenizer), Tokenizer.from_file(tokenizer)
+    texts = ["a abcd ab", "a abcd, ab!", "a ab.\nab", "a abcd;\nab ab", "a (abcd)\n\nab! \u0661,\nab \n ab,\tab", "a abcd's ab\u00e9; 1,"]
+    new = []
+    for text in texts:
+        encoded.clear()
+        assert np.frombuffer(encoder([text])[0], "<u2").tolist() == plain.encode(text, add_special_tokens=False).ids
+        new.append(set(encoded) - {"a"})
+    assert new[1:4] == [{",", "!"}, {"\nab", "."}, {";"}]
+
+
 LONG = "The words of this paragraph are long enough to be judged on their own, and it is in the article for the reader."
 
 RUSSIAN = "Весной река поднимается так высоко, что луга за деревней на несколько недель превращаются в озеро."
